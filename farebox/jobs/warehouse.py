@@ -8,8 +8,10 @@ checkpoint root (see :mod:`farebox.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import layout
+from farebox.operators import quality as Q
 from farebox.plans import models as M
 from farebox.session import work_dir
 from farebox.sources.tables import read_table
@@ -99,3 +101,90 @@ def travel_time_p90(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For-hire p90 travel time per route for 2019-11 from three zones."""
     fact = M.fhv_trips_fact(stage_fhv(spark, tables_dir), dim_zones(spark, tables_dir))
     return M.travel_time_p90(fact)
+
+
+# --------------------------------------------------------------------------
+# data tests and the full build
+# --------------------------------------------------------------------------
+
+def check_unique_tripid(spark: SparkSession, tables_dir: str, model: str = "stage_green") -> DataFrame:
+    """Trip ids held by more than one row of a staged model."""
+    return Q.check_unique(staged(spark, tables_dir, model), "tripid")
+
+
+def check_not_null(spark: SparkSession, tables_dir: str, model: str = "stage_green",
+                   column: str = "tripid") -> DataFrame:
+    """Rows of a model whose column is null, as one count."""
+    if model == "monthly_zone_revenue":
+        df = M.monthly_zone_revenue(build_fact(spark, tables_dir))
+    else:
+        df = staged(spark, tables_dir, model)
+    return Q.count_not_null_failures(df, column).select(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failures")
+
+
+def check_relationship_zones(spark: SparkSession, tables_dir: str, model: str = "stage_green",
+                             column: str = "pickup_locationid") -> DataFrame:
+    """Zone ids of a staged model missing from the raw zone lookup, with row counts."""
+    return Q.check_relationship(staged(spark, tables_dir, model), column,
+                                _raw(spark, tables_dir, "taxi_zones"), "LocationID")
+
+
+def check_accepted_payment_types(spark: SparkSession, tables_dir: str,
+                                 model: str = "stage_green",
+                                 values=(1, 2, 3, 4, 5, 6)) -> DataFrame:
+    """Payment types outside the accepted list, with row counts."""
+    return Q.check_accepted_values(staged(spark, tables_dir, model), "payment_type", values)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven declared data tests with failures and pass/warn/error status."""
+    models = {"stage_green": stage_green(spark, tables_dir),
+              "stage_yellow": stage_yellow(spark, tables_dir)}
+    mart = M.monthly_zone_revenue(build_fact(spark, tables_dir))
+    return M.quality_report(models, _raw(spark, tables_dir, "taxi_zones"), mart)
+
+
+def model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse in dependency order, run the data tests, report each relation.
+
+    Tables are written under a fresh folder and later models read them back;
+    views are registered as temporary views.  Every relation reports its row
+    count, and ``build_failed`` is true when an error-severity test fails.
+    """
+    root = work_dir(spark, "model_build")
+    built = []
+
+    def table(name, df):
+        out = layout.materialize(df, f"{root}/{name}")
+        built.append((name, "table", out))
+        return out
+
+    def view(name, df):
+        layout.keep_as_view(df, name)
+        built.append((name, "view", df))
+        return df
+
+    seed = table("taxi_zones_seed", _raw(spark, tables_dir, "taxi_zones"))
+    green = view("stage_green", M.stage_green(_raw(spark, tables_dir, "green_trips")))
+    yellow = view("stage_yellow", M.stage_yellow(_raw(spark, tables_dir, "yellow_trips")))
+    fhv = view("stage_fhv", M.stage_fhv(_raw(spark, tables_dir, "fhv_trips")))
+    dim = table("dim_zones", M.dim_zones(seed))
+    fact = table("fact_trips", M.fact_trips(green, yellow, dim))
+    fhv_fact = table("fhv_trips_fact", M.fhv_trips_fact(fhv, dim))
+    mart = table("monthly_zone_revenue", M.monthly_zone_revenue(fact))
+    view("quarterly_revenue_yoy", M.quarterly_revenue_yoy(fact))
+    view("fare_percentiles", M.fare_percentiles(fact))
+    view("travel_time_p90", M.travel_time_p90(fhv_fact))
+
+    tests = layout.materialize(
+        M.quality_report({"stage_green": green, "stage_yellow": yellow}, seed, mart),
+        f"{root}/_data_tests")
+    failed = tests.where(F.col("status") == "error").limit(1).count() > 0
+
+    counts = None
+    for name, kind, df in built:
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("relation"), F.lit(kind).alias("kind"), "row_count")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts.withColumn("build_failed", F.lit(failed))

@@ -285,3 +285,59 @@ def travel_time_p90(fhv_fact: DataFrame, year: int = 2019, month: int = 11,
     return ranked.select("pickup_year", "pickup_month", "pickup_locationid",
                          "dropoff_locationid", "dropoff_zone", "pickup_zone", "p90",
                          F.col("p90_rank").cast("int").alias("p90_rank"))
+
+
+# --------------------------------------------------------------------------
+# data tests
+# --------------------------------------------------------------------------
+
+#: Relation names the data tests report under, per model.
+TEST_MODEL_NAMES = {
+    "stage_green": "stg_green_tripdata",
+    "stage_yellow": "stg_yellow_tripdata",
+    "monthly_zone_revenue": "dm_monthly_zone_revenue",
+}
+
+
+def quality_report(staged: dict[str, DataFrame], zones: DataFrame, mart: DataFrame,
+                   error_tests=("relationships_stg_green_tripdata_dropoff_locationid",
+                                "not_null_dm_monthly_zone_revenue_revenue_monthly_total_amount"),
+                   accepted=(1, 2, 3, 4, 5, 6)) -> DataFrame:
+    """Run the declared tests and give each its failures, severity and status.
+
+    ``staged`` maps 'stage_green' / 'stage_yellow' to their models.  The
+    relationship parent is the raw zone lookup.  All tests are one plan:
+    identical subplans (the staged models) are computed once and reused.
+    """
+    from farebox.operators import quality as Q
+
+    rows = []
+
+    def add(test, model_key, column, failures_df):
+        model = TEST_MODEL_NAMES[model_key]
+        name = f"{test}_{model}_{column}"
+        severity = "error" if name in error_tests else "warn"
+        rows.append(failures_df.select(
+            F.lit(name).alias("test_name"), F.lit(model).alias("model"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+            F.lit(severity).alias("severity")))
+
+    for key, df in staged.items():
+        add("unique", key, "tripid",
+            Q.check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("failures")))
+        add("not_null", key, "tripid", Q.count_not_null_failures(df, "tripid"))
+        for col in ("pickup_locationid", "dropoff_locationid"):
+            add("relationships", key, col,
+                Q.check_relationship(df, col, zones, "LocationID")
+                .agg(F.sum("failures").alias("failures")))
+        add("accepted_values", key, "payment_type",
+            Q.check_accepted_values(df, "payment_type", accepted)
+            .agg(F.count(F.lit(1)).alias("failures")))
+    add("not_null", "monthly_zone_revenue", "revenue_monthly_total_amount",
+        Q.count_not_null_failures(mart, "revenue_monthly_total_amount"))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass"))
+                          .otherwise(F.col("severity")))

@@ -181,6 +181,8 @@ def apply_user_function(df: DataFrame, fn, return_type, cols: list[str],
     With ``vectorized`` the function takes and returns pandas Series (a
     pandas UDF); otherwise it is called per row through Arrow batches.
     """
+    from farebox.functions.python import portable
+    fn = portable(fn)
     if vectorized:
         udf = F.pandas_udf(fn, return_type)
     else:
