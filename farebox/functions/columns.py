@@ -39,25 +39,26 @@ def empty_as_null(c) -> Column:
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
-def parse_int(text, type_="bigint") -> Column:
+def parse_int(text, type_="bigint", trimmed: bool = False) -> Column:
     """Integer from text; integral decimals such as '1.0' are accepted.
 
-    Returns null for anything else.
+    Returns null for anything else.  ``trimmed`` says the text is already
+    trimmed with empty as null.
     """
-    t = empty_as_null(text)
+    t = col_(text) if trimmed else empty_as_null(text)
     return F.when(t.rlike(_INT_TEXT),
                   F.regexp_replace(t, r"\.0*$", "").try_cast(type_))
 
 
-def parse_double(text) -> Column:
+def parse_double(text, trimmed: bool = False) -> Column:
     """Double from plain decimal text; 'NaN', 'n/a' and friends are null."""
-    t = empty_as_null(text)
+    t = col_(text) if trimmed else empty_as_null(text)
     return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
 
 
-def parse_time(text) -> Column:
+def parse_time(text, trimmed: bool = False) -> Column:
     """Zoneless timestamp from exactly 'yyyy-MM-dd HH:mm:ss' text, else null."""
-    t = empty_as_null(text)
+    t = col_(text) if trimmed else empty_as_null(text)
     return F.when(t.rlike(_TIME_TEXT), t.try_cast("timestamp_ntz"))
 
 

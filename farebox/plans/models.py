@@ -306,36 +306,47 @@ def quality_report(staged: dict[str, DataFrame], zones: DataFrame, mart: DataFra
     """Run the declared tests and give each its failures, severity and status.
 
     ``staged`` maps 'stage_green' / 'stage_yellow' to their models.  The
-    relationship parent is the raw zone lookup.  All tests are one plan:
-    identical subplans (the staged models) are computed once and reused.
+    relationship parent is the raw zone lookup.  Per staged model, one pass
+    (with the size-checked zone ids broadcast) counts null trip ids,
+    orphan pickup and dropoff ids and distinct unaccepted payment types; a
+    second, grouped pass counts duplicated trip ids.
     """
-    from farebox.operators import quality as Q
-
     rows = []
+    zone_ids = R.broadcast_if_small(
+        zones.select(F.col("LocationID").cast("bigint").alias("_zid")).distinct())
 
-    def add(test, model_key, column, failures_df):
+    def row(test, model_key, column, failures):
         model = TEST_MODEL_NAMES[model_key]
         name = f"{test}_{model}_{column}"
         severity = "error" if name in error_tests else "warn"
-        rows.append(failures_df.select(
-            F.lit(name).alias("test_name"), F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
-            F.lit(severity).alias("severity")))
+        return F.struct(F.lit(name).alias("test_name"), F.lit(model).alias("model"),
+                        F.lit(column).alias("column_name"),
+                        F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"),
+                        F.lit(severity).alias("severity"))
 
     for key, df in staged.items():
-        add("unique", key, "tripid",
-            Q.check_unique(df, "tripid").agg(F.count(F.lit(1)).alias("failures")))
-        add("not_null", key, "tripid", Q.count_not_null_failures(df, "tripid"))
-        for col in ("pickup_locationid", "dropoff_locationid"):
-            add("relationships", key, col,
-                Q.check_relationship(df, col, zones, "LocationID")
-                .agg(F.sum("failures").alias("failures")))
-        add("accepted_values", key, "payment_type",
-            Q.check_accepted_values(df, "payment_type", accepted)
-            .agg(F.count(F.lit(1)).alias("failures")))
-    add("not_null", "monthly_zone_revenue", "revenue_monthly_total_amount",
-        Q.count_not_null_failures(mart, "revenue_monthly_total_amount"))
+        pu = zone_ids.select(F.col("_zid").alias("_pu"))
+        do = zone_ids.select(F.col("_zid").alias("_do"))
+        flagged = (df.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+                   .join(pu, F.col("pickup_locationid") == F.col("_pu"), "left")
+                   .join(do, F.col("dropoff_locationid") == F.col("_do"), "left"))
+        unaccepted = F.when(F.col("payment_type").isNotNull()
+                            & ~F.col("payment_type").isin(list(accepted)), F.col("payment_type"))
+        one_pass = flagged.agg(
+            row("not_null", key, "tripid", F.count_if(F.col("tripid").isNull())).alias("a"),
+            row("relationships", key, "pickup_locationid",
+                F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pu").isNull())).alias("b"),
+            row("relationships", key, "dropoff_locationid",
+                F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_do").isNull())).alias("c"),
+            row("accepted_values", key, "payment_type", F.count_distinct(unaccepted)).alias("d"))
+        rows.append(one_pass.select(F.explode(F.array("a", "b", "c", "d")).alias("t")).select("t.*"))
+        dups = (df.where(F.col("tripid").isNotNull()).groupBy("tripid").count()
+                .where(F.col("count") > 1))
+        rows.append(dups.agg(row("unique", key, "tripid", F.count(F.lit(1))).alias("t"))
+                    .select("t.*"))
+    rows.append(mart.agg(row("not_null", "monthly_zone_revenue", "revenue_monthly_total_amount",
+                             F.count_if(F.col("revenue_monthly_total_amount").isNull()))
+                         .alias("t")).select("t.*"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
