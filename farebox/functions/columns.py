@@ -158,3 +158,8 @@ def base_code(base) -> Column:
               .when(n % 3 == 0, F.lit("a/"))
               .otherwise(F.lit("e/")))
     return F.when(n.isNotNull(), F.concat(prefix, padded))
+
+
+def from_epoch_millis(c) -> Column:
+    """An instant from epoch milliseconds (fractions of a millisecond dropped)."""
+    return F.timestamp_millis(F.floor(col_(c).cast("double")).cast("bigint"))

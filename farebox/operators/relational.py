@@ -117,3 +117,43 @@ def string_aggregate(df: DataFrame, keys: list[str], value: str, sep: str = "; "
     """
     return df.groupBy(*keys).agg(
         F.array_join(F.array_sort(F.collect_list(value)), sep).alias(alias or value))
+
+
+def fill_defaults(df: DataFrame, defaults: dict, types: dict[str, str] | None = None) -> DataFrame:
+    """Replace nulls by per-column defaults and cast columns; no row is dropped."""
+    out = df.fillna(defaults)
+    if types:
+        out = out.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+    return out
+
+
+def top_k(df: DataFrame, order_by: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows by ``order_by`` (add a tie-breaker for a stable answer).
+
+    Spark plans ``orderBy().limit(k)`` as a per-task top-k followed by a
+    merge of k rows per task, never a full sort.
+    """
+    return df.orderBy(*order_by).limit(k)
+
+
+def last_rows(df: DataFrame, order_by: list[str], n: int = 1) -> DataFrame:
+    """The last ``n`` rows in ascending ``order_by`` (nulls first) order.
+
+    A top-k on the reversed order rather than skipping ``count(*) - n``
+    rows, so no second pass over the data is needed.
+    """
+    return df.orderBy(*[F.col(c).desc_nulls_last() for c in order_by]).limit(n)
+
+
+def percentile_over(df: DataFrame, col: str, ps, partition_by: list[str],
+                    prefix: str = "p") -> DataFrame:
+    """Exact interpolated percentiles over each partition, attached to every row.
+
+    A window aggregate: every row of a partition is held by one task, so
+    use it on partitions of bounded size (filter first); for one row per
+    group use a grouped ``percentile`` instead.
+    """
+    w = Window.partitionBy(*partition_by)
+    return df.withColumns({f"{prefix}{int(round(p * 100))}":
+                           F.percentile(F.col(col).cast("double"), F.lit(p)).over(w)
+                           for p in ps})

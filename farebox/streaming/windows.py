@@ -78,3 +78,31 @@ def merge_sessions(partials: DataFrame, keys: list[str], gap_seconds: int,
                  F.max("session_last").alias("session_last"),
                  F.sum(count_col).cast("bigint").alias(count_col))
             .drop("_sid"))
+
+
+def with_event_time(stream: DataFrame, expr: Column, delay: str,
+                    name: str = "event_time") -> DataFrame:
+    """Add an event-time column and a watermark ``delay`` behind its maximum.
+
+    Spark's stateful operators then drop state, and rows, older than the
+    watermark.  The watermark needs an instant (``timestamp``) column.
+    """
+    return stream.withColumn(name, expr).withWatermark(name, delay)
+
+
+def stateful_window_counts(stream: DataFrame, ts: str, keys: list[str], size: str,
+                           delay: str, slide: str | None = None,
+                           count_col: str = "count") -> DataFrame:
+    """Window counts kept in Spark's state store with a watermark.
+
+    For ``update``/``append`` output: state per window is dropped once the
+    watermark passes the window end, so memory stays bounded on an endless
+    stream; rows arriving behind the watermark are not counted.  Use
+    :func:`window_counts` per micro-batch with summed partials when every
+    late row must count.
+    """
+    w = F.window(F.col(ts), size, slide) if slide else F.window(F.col(ts), size)
+    return (stream.withWatermark(ts, delay).groupBy(w.alias("_w"), *keys)
+            .agg(F.count(F.lit(1)).alias(count_col))
+            .select(F.col("_w.start").alias("window_start"),
+                    F.col("_w.end").alias("window_end"), *keys, count_col))
