@@ -315,3 +315,181 @@ ALL = {
     "check_relationship_zones": CHECK_RELATIONSHIP_ZONES,
     "check_accepted_payment_types": CHECK_ACCEPTED_PAYMENT_TYPES,
 }
+
+
+# --------------------------------------------------------------------------
+# landed CSV lines
+# --------------------------------------------------------------------------
+
+_YELLOW_KINDS = [
+    ("VendorID", "int"), ("tpep_pickup_datetime", "ts"), ("tpep_dropoff_datetime", "ts"),
+    ("passenger_count", "bigint"), ("trip_distance", "double"), ("RatecodeID", "bigint"),
+    ("store_and_fwd_flag", "text"), ("PULocationID", "int"), ("DOLocationID", "int"),
+    ("payment_type", "bigint"), ("fare_amount", "double"), ("extra", "double"),
+    ("mta_tax", "double"), ("tip_amount", "double"), ("tolls_amount", "double"),
+    ("improvement_surcharge", "double"), ("total_amount", "double"),
+    ("congestion_surcharge", "double")]
+_GREEN_KINDS = [
+    ("VendorID", "bigint"), ("lpep_pickup_datetime", "ts"), ("lpep_dropoff_datetime", "ts"),
+    ("store_and_fwd_flag", "text"), ("RatecodeID", "bigint"), ("PULocationID", "bigint"),
+    ("DOLocationID", "bigint"), ("passenger_count", "bigint"), ("trip_distance", "double"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+    ("tip_amount", "double"), ("tolls_amount", "double"), ("ehail_fee", "double"),
+    ("improvement_surcharge", "double"), ("total_amount", "double"),
+    ("payment_type", "bigint"), ("trip_type", "bigint"), ("congestion_surcharge", "double")]
+_SQL_TYPE = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE"}
+
+
+def _typed(i: int, kind: str) -> str:
+    g = f"g[{i + 1}]"
+    if kind == "text":
+        return g
+    if kind in _SQL_TYPE:
+        if kind == "double":
+            return (f"CASE WHEN regexp_full_match({g}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)"
+                    f"([eE][+-]?[0-9]+)?') THEN TRY_CAST({g} AS DOUBLE) END")
+        return (f"CASE WHEN regexp_full_match({g}, '[+-]?[0-9]+(\\.0*)?') "
+                f"THEN TRY_CAST(regexp_replace({g}, '\\.0*$', '') AS {_SQL_TYPE[kind]}) END")
+    return (f"CASE WHEN regexp_full_match({g}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
+            f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_STRPTIME({g}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def parsed_lines(service: str, month_pattern: str, kinds, overrides=None) -> str:
+    """Parsed data lines of a service's files whose month matches a regex.
+
+    ``overrides`` change column kinds (e.g. ids kept as text).  Lines that
+    do not parse are left out; ``file_month`` comes from the file name.
+    """
+    kinds = [(n, (overrides or {}).get(n, k)) for n, k in kinds]
+    typed = ",\n       ".join(f"{_typed(i, k)} AS {n}" for i, (n, k) in enumerate(kinds))
+    bad = " OR ".join(f"(g[{i + 1}] IS NOT NULL AND ({_typed(i, k)}) IS NULL)"
+                      for i, (n, k) in enumerate(kinds) if k != "text")
+    return f"""
+SELECT file_name, line_number, regexp_extract(file_name, '_tripdata_([0-9]{{4}}-[0-9]{{2}})_', 1) AS file_month,
+       {typed}
+FROM (SELECT *, list_transform(string_split(line, ','), lambda x: NULLIF(trim(x), '')) AS g
+      FROM trip_csv_lines
+      WHERE regexp_full_match(file_name, '{service}_tripdata_{month_pattern}_.*\\.csv')
+        AND line_number > 1)
+WHERE len(g) >= {len(kinds)} AND NOT ({bad})
+"""
+
+
+_TEXT_IDS = {"VendorID": "text", "RatecodeID": "text", "PULocationID": "text",
+             "DOLocationID": "text", "passenger_count": "int", "payment_type": "int",
+             "trip_type": "int"}
+_YELLOW_NAMES = ", ".join(n for n, _ in _YELLOW_KINDS)
+_GREEN_NAMES = ", ".join(n for n, _ in _GREEN_KINDS)
+
+
+def _db_fingerprint(pickup: str, dropoff: str) -> str:
+    return (f"md5(coalesce(VendorID, '') || coalesce(strftime({pickup}, '%Y-%m-%d %H:%M:%S'), '') "
+            f"|| coalesce(strftime({dropoff}, '%Y-%m-%d %H:%M:%S'), '') || coalesce(PULocationID, '') "
+            f"|| coalesce(DOLocationID, '') || coalesce(printf('%.2f', fare_amount), '') "
+            f"|| coalesce(printf('%.2f', trip_distance), ''))")
+
+
+INGEST_MONTH_TO_DATABASE = f"""
+SELECT {_YELLOW_NAMES} FROM ({parsed_lines('yellow', '2021-01', _YELLOW_KINDS)})
+"""
+
+DATABASE_DAY_COUNTS = f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, count(*) AS trips
+FROM ({INGEST_MONTH_TO_DATABASE}) GROUP BY 1
+"""
+
+LOAD_MONTH = f"""
+SELECT {_db_fingerprint('lpep_pickup_datetime', 'lpep_dropoff_datetime')} AS unique_row_id,
+       file_name AS filename, {_GREEN_NAMES}
+FROM ({parsed_lines('green', '2019-10', _GREEN_KINDS, _TEXT_IDS)})
+"""
+
+
+def _backfill(service: str, kinds, names, pickup, dropoff, months: str) -> str:
+    return f"""
+WITH s AS (
+  SELECT {_db_fingerprint(pickup, dropoff)} AS unique_row_id, file_name AS filename,
+         file_month, {names}
+  FROM ({parsed_lines(service, months, kinds, _TEXT_IDS)}))
+SELECT unique_row_id, filename, {names} FROM s
+WHERE file_month = (SELECT min(file_month) FROM s s2 WHERE s2.unique_row_id = s.unique_row_id)
+"""
+
+
+BACKFILL_MONTHS = _backfill("yellow", _YELLOW_KINDS, _YELLOW_NAMES, "tpep_pickup_datetime",
+                            "tpep_dropoff_datetime", "2020-[0-9]{2}")
+
+LOAD_AUDIT = f"""
+SELECT service, filename, count(*) AS rows FROM (
+  SELECT 'yellow' AS service, filename FROM ({_backfill('yellow', _YELLOW_KINDS, _YELLOW_NAMES,
+                                                        'tpep_pickup_datetime',
+                                                        'tpep_dropoff_datetime',
+                                                        '[0-9]{4}-[0-9]{2}')})
+  UNION ALL
+  SELECT 'green', filename FROM ({_backfill('green', _GREEN_KINDS, _GREEN_NAMES,
+                                            'lpep_pickup_datetime', 'lpep_dropoff_datetime',
+                                            '[0-9]{4}-[0-9]{2}')}))
+WHERE filename LIKE '%2020_03%' GROUP BY 1, 2
+"""
+
+NORMALIZE_TO_PARQUET = f"""
+SELECT file_month, {_YELLOW_NAMES}
+FROM ({parsed_lines('yellow', '[0-9]{4}-[0-9]{2}', _YELLOW_KINDS)})
+"""
+
+LOAD_MONTH_WAREHOUSE = f"""
+SELECT unhex(md5(coalesce(CAST(VendorID AS VARCHAR), '')
+                 || coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), '')
+                 || coalesce(strftime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'), '')
+                 || coalesce(CAST(PULocationID AS VARCHAR), '')
+                 || coalesce(CAST(DOLocationID AS VARCHAR), ''))) AS unique_row_id,
+       file_name AS filename, {_YELLOW_NAMES}
+FROM ({parsed_lines('yellow', '2019-01', _YELLOW_KINDS,
+                    {'RatecodeID': 'int', 'payment_type': 'bigint'})})
+"""
+
+REWRITE_MONTH_FILES = """
+SELECT * FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-10-01' AND tpep_pickup_datetime < TIMESTAMP '2024-11-01'
+"""
+
+HVFHV_TO_PARQUET = """
+SELECT * FROM hvfhv_trips
+WHERE pickup_datetime >= TIMESTAMP '2021-01-01' AND pickup_datetime < TIMESTAMP '2021-02-01'
+"""
+
+PARTITION_BY_PICKUP_DAY = """
+SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips
+"""
+
+ALL.update({
+    "ingest_month_to_database": INGEST_MONTH_TO_DATABASE,
+    "database_day_counts": DATABASE_DAY_COUNTS,
+    "load_month": LOAD_MONTH,
+    "backfill_months": BACKFILL_MONTHS,
+    "load_audit": LOAD_AUDIT,
+    "normalize_to_parquet": NORMALIZE_TO_PARQUET,
+    "load_month_warehouse": LOAD_MONTH_WAREHOUSE,
+    "rewrite_month_files": REWRITE_MONTH_FILES,
+    "hvfhv_to_parquet": HVFHV_TO_PARQUET,
+    "partition_by_pickup_day": PARTITION_BY_PICKUP_DAY,
+})
+
+AVERAGE_PRICE_BY_BRAND = """
+WITH p AS (
+  SELECT unnest(CAST(json_extract(body, '$.products') AS JSON[])) AS prod
+  FROM product_feeds
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$.products') = 'ARRAY'),
+k AS (
+  SELECT CASE WHEN NOT json_exists(prod, '$.brand') THEN 'N/A'
+              WHEN json_type(prod, '$.brand') = 'NULL' THEN NULL
+              ELSE json_extract_string(prod, '$.brand') END AS brand,
+         CASE WHEN regexp_full_match(trim(json_extract_string(prod, '$.price')),
+                                     '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(json_extract_string(prod, '$.price')) AS DECIMAL(38,10)) END AS price
+  FROM p WHERE json_type(prod) = 'OBJECT')
+SELECT brand, CAST(round(avg(price), 2) AS DOUBLE) AS avg_price
+FROM k GROUP BY brand ORDER BY avg_price DESC NULLS LAST, brand
+"""
+
+ALL["average_price_by_brand"] = AVERAGE_PRICE_BY_BRAND
