@@ -27,10 +27,14 @@ from farebox.streaming import codecs as K
 from farebox.streaming import topics as TP
 from farebox.streaming import windows as WN
 from farebox.streaming.changelog import count_changelog
-from farebox.streaming.sinks import BatchFolders, latest_by_key, run_stream, sum_by_key
+from farebox.streaming.sinks import (BatchFolders, MergedTable, latest_by_key, run_stream,
+                                     sum_by_key)
 
 log = logging.getLogger(__name__)
 
+#: Micro-batches between compactions of a merged result (see MergedTable).
+COMPACT_EVERY = 50
+
 
 # --------------------------------------------------------------------------
 # plumbing
@@ -59,11 +63,16 @@ class Replay:
         return BatchFolders(f"{self.root}/{name}", partition_by)
 
 
-def _partials_job(replay: Replay, decoded: DataFrame, per_batch, keep=None,
-                  max_files: int | None = None) -> BatchFolders:
-    """Run ``per_batch`` on every micro-batch's decodable rows; quarantine the rest."""
+def _partials_job(replay: Replay, decoded: DataFrame, per_batch, merge, keep=None,
+                  max_files: int | None = None) -> MergedTable:
+    """Run ``per_batch`` on every micro-batch's decodable rows; quarantine the rest.
+
+    The partial results are merged by ``merge`` on read and compacted every
+    :data:`COMPACT_EVERY` micro-batches.
+    """
     partials = replay.table("partials")
     quarantine = replay.table("quarantine")
+    merged = MergedTable(partials, merge)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -73,9 +82,15 @@ def _partials_job(replay: Replay, decoded: DataFrame, per_batch, keep=None,
         partials.write(per_batch(good), batch_id)
         quarantine.write(bad, batch_id)
         batch.unpersist()
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            merged.compact(replay.spark)
 
     run_stream(decoded, replay.checkpoint, handle)
-    return partials
+    return merged
+
+
+def _summed(keys: list[str], counts: list[str]):
+    return lambda df: sum_by_key(df, keys, counts)
 
 
 # --------------------------------------------------------------------------
@@ -85,15 +100,17 @@ def _partials_job(replay: Replay, decoded: DataFrame, per_batch, keep=None,
 def vendor_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of delimited ride messages per vendor over the whole stream."""
     rp = Replay(spark, tables_dir, "vendor_running_count", "rides_csv")
-    parts = _partials_job(rp, K.decode_delimited(rp.stream()),
-                          lambda b: WN.key_counts(b, ["vendor_id"]))
-    return sum_by_key(parts.read(spark), ["vendor_id"], ["count"])
+    merged = _partials_job(rp, K.decode_delimited(rp.stream()),
+                           lambda b: WN.key_counts(b, ["vendor_id"]),
+                           _summed(["vendor_id"], ["count"]))
+    return merged.read(spark)
 
 
-def _sliding(rp: Replay, publish_to: BatchFolders | None = None) -> BatchFolders:
+def _sliding(rp: Replay, publish_to: BatchFolders | None = None) -> MergedTable:
     keys = ["window_start", "window_end", "vendor_id"]
     partials = rp.table("partials")
     quarantine = rp.table("quarantine")
+    merged = MergedTable(partials, _summed(keys, ["count"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -103,22 +120,21 @@ def _sliding(rp: Replay, publish_to: BatchFolders | None = None) -> BatchFolders
                                 "5 minutes")
         partials.write(part, batch_id)
         quarantine.write(bad, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            merged.compact(rp.spark)
         if publish_to is not None:
-            touched = part.select(*keys)
-            totals = sum_by_key(partials.read(rp.spark).join(touched, keys, "left_semi"),
-                                keys, ["count"])
+            totals = merged.read(rp.spark).join(part.select(*keys), keys, "left_semi")
             publish_to.write(_vendor_count_messages(totals), batch_id)
         batch.unpersist()
 
     run_stream(K.decode_delimited(rp.stream()), rp.checkpoint, handle)
-    return partials
+    return merged
 
 
 def vendor_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delimited ride messages per vendor in 10-minute windows sliding by 5 minutes."""
     rp = Replay(spark, tables_dir, "vendor_sliding_counts", "rides_csv")
-    parts = _sliding(rp)
-    return sum_by_key(parts.read(spark), ["window_start", "window_end", "vendor_id"], ["count"])
+    return _sliding(rp).read(spark)
 
 
 def _vendor_count_messages(totals: DataFrame) -> DataFrame:
@@ -169,29 +185,32 @@ def live_vendor_summary(spark: SparkSession, tables_dir: str, name: str = "live_
 def ride_counts_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of JSON ride messages per vendor."""
     rp = Replay(spark, tables_dir, "ride_counts_by_vendor", "rides")
-    parts = _partials_job(rp, K.decode_rides(rp.stream()),
-                          lambda b: WN.key_counts(b.withColumnRenamed("VendorID", "vendor_id"),
-                                                  ["vendor_id"], "trips"))
-    return sum_by_key(parts.read(spark), ["vendor_id"], ["trips"])
+    merged = _partials_job(rp, K.decode_rides(rp.stream()),
+                           lambda b: WN.key_counts(b.withColumnRenamed("VendorID", "vendor_id"),
+                                                   ["vendor_id"], "trips"),
+                           _summed(["vendor_id"], ["trips"]))
+    return merged.read(spark)
 
 
 def payment_type_counts(spark: SparkSession, tables_dir: str,
                         types=("1", "2")) -> DataFrame:
     """Running count of JSON ride messages per payment type, card and cash only."""
     rp = Replay(spark, tables_dir, "payment_type_counts", "rides")
-    parts = _partials_job(rp, K.decode_rides(rp.stream()),
-                          lambda b: WN.key_counts(b, ["payment_type"], "trips"),
-                          keep=F.col("payment_type").isin(list(types)))
-    return sum_by_key(parts.read(spark), ["payment_type"], ["trips"])
+    merged = _partials_job(rp, K.decode_rides(rp.stream()),
+                           lambda b: WN.key_counts(b, ["payment_type"], "trips"),
+                           _summed(["payment_type"], ["trips"]),
+                           keep=F.col("payment_type").isin(list(types)))
+    return merged.read(spark)
 
 
 def payment_type_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
     """Sessions of ride messages per payment type on record time, 60-second gap."""
     rp = Replay(spark, tables_dir, "payment_type_sessions", "rides")
-    parts = _partials_job(rp, K.decode_rides(rp.stream()),
-                          lambda b: WN.sessions(b, ["payment_type"], "timestamp", gap_seconds,
-                                                "trips"))
-    merged = WN.merge_sessions(parts.read(spark), ["payment_type"], gap_seconds, "trips")
+    merged = _partials_job(rp, K.decode_rides(rp.stream()),
+                           lambda b: WN.sessions(b, ["payment_type"], "timestamp", gap_seconds,
+                                                 "trips"),
+                           lambda df: WN.merge_sessions(df, ["payment_type"], gap_seconds,
+                                                        "trips")).read(spark)
     return merged.select("payment_type", F.col("session_start").alias("window_start"),
                          F.col("session_last").alias("window_end"), "trips")
 
@@ -225,6 +244,7 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     partials = rp.table("partials")
     quarantine = rp.table("quarantine")
     published = rp.table("location_counts")
+    merged = MergedTable(partials, _summed(keys, ["count"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -234,9 +254,9 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = WN.window_counts(good, "timestamp", ["key"], "10 seconds")
         partials.write(part, batch_id)
         quarantine.write(bad, batch_id)
-        touched = part.select(*keys)
-        totals = sum_by_key(partials.read(rp.spark).join(touched, keys, "left_semi"),
-                            keys, ["count"])
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            merged.compact(rp.spark)
+        totals = merged.read(rp.spark).join(part.select(*keys), keys, "left_semi")
         published.write(totals.select(
             F.lit("location_counts").alias("topic"), F.col("key"),
             K.json_value({"window_start": F.col("window_start").cast("string"),
@@ -246,18 +266,18 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch.unpersist()
 
     run_stream(K.decode_rides(rp.stream()), rp.checkpoint, handle)
-    return sum_by_key(partials.read(spark), keys, ["count"]).select(
-        "key", "window_start", "window_end", "count")
+    return merged.read(spark).select("key", "window_start", "window_end", "count")
 
 
 def vendor_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride messages per vendor in one-minute tumbling windows of record time."""
     rp = Replay(spark, tables_dir, "vendor_minute_counts", "rides")
     keys = ["vendor_id", "window_start", "window_end"]
-    parts = _partials_job(rp, K.decode_rides(rp.stream()),
-                          lambda b: WN.window_counts(b.withColumnRenamed("VendorID", "vendor_id"),
-                                                     "timestamp", ["vendor_id"], "1 minute"))
-    return sum_by_key(parts.read(spark), keys, ["count"]).select(
+    merged = _partials_job(rp, K.decode_rides(rp.stream()),
+                           lambda b: WN.window_counts(b.withColumnRenamed("VendorID", "vendor_id"),
+                                                      "timestamp", ["vendor_id"], "1 minute"),
+                           _summed(keys, ["count"]))
+    return merged.read(spark).select(
         "vendor_id", "window_start", "window_end", "count")
 
 
@@ -442,6 +462,7 @@ def pair_session_partials(rp: Replay, gap_seconds: int = 300,
     partials = rp.table("partials")
     quarantine = rp.table("quarantine")
     keys = ["PULocationID", "DOLocationID"]
+    merged = _pair_sessions_table(partials, gap_seconds)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -452,6 +473,8 @@ def pair_session_partials(rp: Replay, gap_seconds: int = 300,
                        batch_id)
         quarantine.write(bad, batch_id)
         batch.unpersist()
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            merged.compact(rp.spark, PAIR_SESSION_SCHEMA)
 
     stream = K.decode_green_trips(rp.stream(max_files=max_files))
     query = run_stream(stream, rp.checkpoint, handle, trigger=trigger, interval="10 seconds",
@@ -459,13 +482,19 @@ def pair_session_partials(rp: Replay, gap_seconds: int = 300,
     return partials, query
 
 
+PAIR_SESSION_SCHEMA = ("PULocationID int, DOLocationID int, session_start timestamp_ntz, "
+                       "session_last timestamp_ntz, total_trips long")
+
+
+def _pair_sessions_table(partials: BatchFolders, gap_seconds: int) -> MergedTable:
+    return MergedTable(partials, lambda df: WN.merge_sessions(
+        df, ["PULocationID", "DOLocationID"], gap_seconds, "total_trips"))
+
+
 def pair_sessions_from(spark: SparkSession, partials: BatchFolders,
                        gap_seconds: int = 300) -> DataFrame:
-    """Final pair sessions from the partial sessions written so far."""
-    schema = ("PULocationID int, DOLocationID int, session_start timestamp_ntz, "
-              "session_last timestamp_ntz, total_trips long")
-    merged = WN.merge_sessions(partials.read(spark, schema), ["PULocationID", "DOLocationID"],
-                               gap_seconds, "total_trips")
+    """Final pair sessions from the partial sessions (and snapshots) written so far."""
+    merged = _pair_sessions_table(partials, gap_seconds).read(spark, PAIR_SESSION_SCHEMA)
     return merged.select(
         "PULocationID", "DOLocationID", F.col("session_start").alias("window_start"),
         (F.col("session_last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("window_end"),
@@ -538,12 +567,13 @@ def land_test_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_hits_per_test_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test events per one-minute event-time window and test value (upserted table)."""
     rp = Replay(spark, tables_dir, "minute_hits", "test_events")
-    parts = _partials_job(
+    merged = _partials_job(
         rp, K.decode_test_events(rp.stream()),
         lambda b: WN.window_counts(b, "event_timestamp", ["test_data"], "1 minute", None,
-                                   "num_hits"),
+                                   "num_hits").drop("window_end"),
+        _summed(["window_start", "test_data"], ["num_hits"]),
         keep=F.col("event_timestamp").isNotNull() & F.col("test_data").isNotNull())
-    return sum_by_key(parts.read(spark), ["window_start", "test_data"], ["num_hits"])
+    return merged.read(spark)
 
 
 def late_events_dropped(spark: SparkSession, tables_dir: str, delay_seconds: int = 1,

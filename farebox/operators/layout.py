@@ -54,7 +54,9 @@ def write_by_day(df: DataFrame, ts_col: str, path: str, day_col: str = "pickup_d
     """
     cluster_by = cluster_by or []
     spark = df.sparkSession
-    n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One range per input split keeps output files near the input split
+    # size (spark.sql.files.maxPartitionBytes) at any scale.
+    n = n_ranges or max(df.rdd.getNumPartitions(), 1)
     with_day = df.withColumn(day_col, F.to_date(F.col(ts_col)))
     order = [day_col, *cluster_by, ts_col]
     laid_out = with_day.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -93,3 +93,49 @@ def run_stream(stream: DataFrame, checkpoint: str,
     if wait and trigger == "availableNow":
         query.awaitTermination()
     return query
+
+
+class MergedTable:
+    """A result kept as per-batch partials plus compacted snapshots.
+
+    ``merge`` turns any union of partials (and of earlier merged results)
+    into the merged result, e.g. :func:`sum_by_key` for counts or
+    ``windows.merge_sessions`` for sessions; it must accept its own output
+    as input.  :meth:`compact` writes the merged result up to the newest
+    batch as a snapshot, and :meth:`read` merges only the latest snapshot
+    with the batches after it, so reading stays cheap however long the
+    stream has run.  Nothing is deleted; old batch folders can be expired
+    by the table's retention policy.
+    """
+
+    def __init__(self, partials: BatchFolders, merge, snapshots: str | None = None):
+        self.partials = partials
+        self.merge = merge
+        self.snapshots = (snapshots or f"{partials.path}_snapshots").rstrip("/")
+
+    def _latest_snapshot(self, spark: SparkSession):
+        if not path_exists(spark, self.snapshots):
+            return None
+        marks = (spark.read.parquet(self.snapshots).select("upto").distinct()
+                 .agg(F.max("upto").alias("upto")).first())
+        return None if marks is None or marks["upto"] is None else int(marks["upto"])
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        upto = self._latest_snapshot(spark)
+        parts = self.partials.read(spark, schema)
+        if upto is None:
+            return self.merge(parts.drop("batch_id"))
+        snap = spark.read.parquet(f"{self.snapshots}/upto={upto}")
+        newer = parts.where(F.col("batch_id") > upto).drop("batch_id")
+        return self.merge(snap.unionByName(newer))
+
+    def compact(self, spark: SparkSession, schema: str | None = None) -> int | None:
+        """Write the merged result so far as a snapshot; returns its last batch id."""
+        if not self.partials.exists(spark):
+            return None
+        newest = self.partials.read(spark, schema).agg(F.max("batch_id")).first()[0]
+        if newest is None or newest == self._latest_snapshot(spark):
+            return newest
+        merged = self.read(spark, schema)
+        merged.write.mode("overwrite").parquet(f"{self.snapshots}/upto={newest}")
+        return int(newest)

@@ -202,3 +202,45 @@ def test_resumed_sessions_equal_one_run(spark):
     one = S.pair_dropoff_sessions(spark, data_dir())
     resumed = S.resume_sessions_after_restart(spark, data_dir())
     assert one.exceptAll(resumed).count() == 0 and resumed.exceptAll(one).count() == 0
+
+
+def test_compacted_snapshots_read_like_all_partials(spark):
+    from farebox.streaming.sinks import MergedTable, sum_by_key
+    parts = BatchFolders(scratch(spark, "partials"))
+    table = MergedTable(parts, lambda df: sum_by_key(df, ["k"], ["count"]))
+    for batch_id, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("a", 1)]]):
+        parts.write(spark.createDataFrame(rows, "k string, count long"), batch_id)
+        if batch_id == 1:
+            assert table.compact(spark) == 1
+    got = sorted(tuple(r) for r in table.read(spark).collect())
+    assert got == [("a", 5), ("b", 2), ("c", 1)]
+    assert table.compact(spark) == 2
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == got
+
+
+def test_compacted_sessions_merge_across_the_snapshot(spark):
+    from farebox.streaming.sinks import MergedTable
+    parts = BatchFolders(scratch(spark, "sessions"))
+    table = MergedTable(parts, lambda df: WN.merge_sessions(df, ["k"], 300))
+    schema = "k int, t timestamp_ntz"
+    first = [(1, BASE), (1, BASE + dt.timedelta(minutes=10))]
+    later = [(1, BASE + dt.timedelta(minutes=5))]          # bridges the two sessions
+    parts.write(WN.sessions(spark.createDataFrame(first, schema), ["k"], "t", 300), 0)
+    table.compact(spark)
+    parts.write(WN.sessions(spark.createDataFrame(later, schema), ["k"], "t", 300), 1)
+    out = table.read(spark).collect()
+    assert [(r["session_start"], r["session_last"], r["count"]) for r in out] == \
+        [(BASE, BASE + dt.timedelta(minutes=10), 3)]
+
+
+def test_multi_batch_stream_with_compaction_equals_batch(spark, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 1)
+    rp = S.Replay(spark, data_dir(), "compaction", "rides_csv", slices=4)
+    decoded = K.decode_delimited(rp.stream(max_files=1))
+    merged = S._partials_job(rp, decoded, lambda b: WN.key_counts(b, ["vendor_id"]),
+                             S._summed(["vendor_id"], ["count"]))
+    assert merged._latest_snapshot(spark) is not None
+    msgs = S.read_table(spark, data_dir(), "broker_messages").where("topic = 'rides_csv'")
+    batch = K.decode_delimited(msgs).where("ok").groupBy("vendor_id").count()
+    got = merged.read(spark)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
