@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import layout
@@ -14,6 +16,8 @@ from farebox.sources import csv_lines as L
 from farebox.sources import jdbc
 from farebox.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _lines(spark, tables_dir):
     return read_table(spark, tables_dir, "trip_csv_lines")
@@ -91,12 +95,14 @@ def normalize_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     for service in ("yellow", "green"):
         lay = L.service_layout(service)
-        parsed = L.parse_lines(L.select_files(lines, service), lay)
+        parsed = L.parse_lines(L.select_files(lines, service), lay).keep()
         rows = parsed.rows.withColumn("file_month", L.file_month()).select(
             "file_month", *[n for n, _ in lay])
-        rows.repartition("file_month").write.mode("overwrite") \
-            .partitionBy("file_month").parquet(f"{root}/{service}")
+        # Lines arrive grouped by file, so each task writes one or two month
+        # folders; no shuffle is needed to lay the output out by month.
+        rows.write.mode("overwrite").partitionBy("file_month").parquet(f"{root}/{service}")
         parsed.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine_{service}")
+        parsed.release()
     back = spark.read.parquet(f"{root}/yellow")
     return back.select("file_month", *[n for n, _ in YELLOW_SCHEMA_FIELDS])
 
@@ -119,11 +125,16 @@ def ingest_month_to_database(spark: SparkSession, tables_dir: str,
     Without a ``url`` an embedded Derby database private to this process
     is used.  Returns the table read back from the database.
     """
+    root = work_dir(spark, "ingest")
     url = url or _derby_url(spark, "trips_db")
     lay = L.service_layout("yellow")
-    parsed = LD.parse_month(_lines(spark, tables_dir), "yellow", month, lay)
-    rows = parsed.rows.select(*[n for n, _ in lay])
+    parsed = LD.parse_month(_lines(spark, tables_dir), "yellow", month, lay).keep()
+    written = Observation("rows_written")
+    rows = parsed.rows.select(*[n for n, _ in lay]).observe(written, F.count(F.lit(1)).alias("n"))
     jdbc.write_table(rows, url, "yellow_trips", chunk_rows)
+    parsed.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    parsed.release()
+    log.info("wrote %d rows of yellow %s to the database", written.get.get("n", 0), month)
     return jdbc.read_table(spark, url, "yellow_trips")
 
 

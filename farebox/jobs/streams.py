@@ -532,13 +532,13 @@ def resume_sessions_after_restart(spark: SparkSession, tables_dir: str) -> DataF
     """
     rp = Replay(spark, tables_dir, "resume_sessions", "green-trips", stage=False)
     slices = TP.time_slices(rp.messages, "green-trips", 3)
-    TP.publish(slices[0].repartition(1), rp.topic_dir)
+    TP.publish(slices[0], rp.topic_dir)
     pair_session_partials(rp, max_files=1)
-    TP.publish(slices[1].repartition(1), rp.topic_dir)
+    TP.publish(slices[1], rp.topic_dir)
     _, query = pair_session_partials(rp, max_files=1, trigger="processingTime", wait=False)
     query.stop()
     pair_session_partials(rp, max_files=1)
-    TP.publish(slices[2].repartition(1), rp.topic_dir)
+    TP.publish(slices[2], rp.topic_dir)
     partials, _ = pair_session_partials(rp, max_files=1)
     return pair_sessions_from(spark, partials)
 

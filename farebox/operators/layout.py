@@ -7,7 +7,7 @@ and a lost executor only costs the tasks of the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -27,16 +27,49 @@ def keep_as_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_even_files(df: DataFrame, path: str, n_files: int, schema=None) -> DataFrame:
-    """Rewrite ``df`` as exactly ``n_files`` Parquet files of near-equal size.
+def _bucket_keys(spark: SparkSession, n: int) -> DataFrame:
+    """For each file number t in [0, n), an integer key that hash partitioning sends to t.
+
+    Spark's hash partitioner places a key in ``pmod(hash(key), n)``; the
+    keys are found among the first few thousand integers by a tiny job.
+    """
+    candidates = spark.range(0, max(64 * n, 4096)).select(
+        F.col("id").alias("_key"), F.pmod(F.hash("id"), F.lit(n)).alias("_file"))
+    keys = candidates.groupBy("_file").agg(F.min("_key").alias("_key"))
+    if keys.count() < n:
+        raise RuntimeError(f"no partitioning key found for every one of {n} files")
+    return keys
 
-    A round-robin ``repartition(n)`` deals rows out evenly (file row counts
-    differ by at most one) and, having an explicit count, is not coalesced by
-    adaptive execution.  With fewer rows than files, the empty partitions
-    write no file.  Returns the rows read back with ``schema`` if given.
+
+def write_even_files(df: DataFrame, path: str, n_files: int, schema=None) -> DataFrame:
+    """Rewrite ``df`` as exactly ``n_files`` Parquet files whose row counts differ by at most one.
+
+    Every row gets a global index without a shuffle: its position within
+    its input split (from ``monotonically_increasing_id``) plus the number of
+    rows in earlier splits (one small count per split).  Row ``i`` goes to
+    file ``i mod n_files`` through one hash repartition on a key chosen so
+    that each file number lands in its own partition.  (A plain round-robin
+    ``repartition(n)`` starts every input split at its own offset, so its
+    files can differ by more than one row.)  With fewer rows than files,
+    only non-empty files are written.  Returns the rows read back with
+    ``schema`` if given.
     """
-    df.repartition(n_files).write.mode("overwrite").parquet(path)
-    reader = df.sparkSession.read
+    spark = df.sparkSession
+    mid = F.monotonically_increasing_id()
+    indexed = df.withColumn("_mid", mid).withColumns({
+        "_split": F.shiftright(F.col("_mid"), 33),
+        "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
+    per_split = indexed.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_split.withColumn(
+        "_offset", F.sum("_n").over(Window.orderBy("_split").rowsBetween(
+            Window.unboundedPreceding, -1))).fillna(0, ["_offset"]).select("_split", "_offset")
+    keys = _bucket_keys(spark, n_files)
+    placed = (indexed.join(F.broadcast(offsets), "_split")
+              .withColumn("_file", F.pmod(F.col("_offset") + F.col("_pos"), F.lit(n_files)))
+              .join(F.broadcast(keys), "_file"))
+    (placed.repartition(n_files, "_key").select(*df.columns)
+     .write.mode("overwrite").parquet(path))
+    reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)

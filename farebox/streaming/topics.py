@@ -53,11 +53,12 @@ def time_slices(messages: DataFrame, topics, slices: int) -> list[DataFrame]:
 def stage_topic(messages: DataFrame, folder: str, topics, slices: int = 1) -> None:
     """Publish the messages of ``topics`` to ``folder`` in ``slices`` arrival slices.
 
-    Slices are published one after the other, so a stream reading one file
-    per trigger replays them in arrival order.
+    Slices are published one after the other (each as many files as it has
+    input splits), so a stream reading a few files per trigger replays them
+    in arrival order.
     """
     for part in time_slices(messages, topics, slices):
-        publish(part.repartition(1), folder)
+        publish(part, folder)
 
 
 def end_offsets(spark: SparkSession, folder: str, topic: str) -> DataFrame:

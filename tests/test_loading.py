@@ -121,3 +121,14 @@ def test_day_partitions_answer_like_the_flat_table(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     plan = out.where(F.col("pickup_date") == F.lit(day))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
+
+
+def test_even_files_stay_within_one_row_across_many_input_splits(spark):
+    df = spark.range(0, 1003, numPartitions=7).withColumn("v", F.col("id") * 2)
+    dest = scratch(spark, "even_splits")
+    back = layout.write_even_files(df, dest, 24)
+    local = dest.replace("file:", "")
+    files = [f for f in os.listdir(local) if f.endswith(".parquet")]
+    counts = [spark.read.parquet(os.path.join(dest, f)).count() for f in files]
+    assert len(files) == 24 and max(counts) - min(counts) <= 1
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
