@@ -130,3 +130,9 @@ def apply_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.apply_user_function(yellow, fare_per_mile, T.DoubleType(),
                                  ["fare_amount", "trip_distance"], "fare_per_mile",
                                  vectorized=True)
+
+
+def partial_record_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of partial records per cab service and pickup month."""
+    return P.partial_record_share({"yellow": read_table(spark, tables_dir, "yellow_trips"),
+                                   "green": read_table(spark, tables_dir, "green_trips")})

@@ -188,3 +188,8 @@ def model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(name).alias("relation"), F.lit(kind).alias("kind"), "row_count")
         counts = row if counts is None else counts.unionByName(row)
     return counts.withColumn("build_failed", F.lit(failed))
+
+
+def month_over_month_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly zone revenue against the previous month, per service."""
+    return M.month_over_month_revenue(M.monthly_zone_revenue(build_fact(spark, tables_dir)))

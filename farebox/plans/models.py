@@ -352,3 +352,25 @@ def quality_report(staged: dict[str, DataFrame], zones: DataFrame, mart: DataFra
         out = out.unionByName(r)
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass"))
                           .otherwise(F.col("severity")))
+
+
+def month_over_month_revenue(mart: DataFrame) -> DataFrame:
+    """Each zone's monthly revenue against the month before, per service.
+
+    Months are numbered ``year * 12 + month`` so that January pairs with the
+    previous December; a month whose previous month has no row gives none.
+    Growth in percent is null when the previous revenue is 0.
+    """
+    numbered = mart.select(
+        "revenue_zone", "service_type", "revenue_month",
+        (F.year("revenue_month") * 12 + F.month("revenue_month")).alias("month_index"),
+        F.col("revenue_monthly_total_amount").alias("revenue"))
+    paired = R.join_prior_period(numbered, ["revenue_zone", "service_type"], "month_index",
+                                 "revenue")
+    change = F.col("revenue") - F.col("previous_revenue")
+    return paired.select(
+        "revenue_zone", "service_type", "revenue_month", "revenue",
+        F.col("previous_revenue").alias("previous_month_revenue"),
+        change.alias("revenue_change"),
+        F.when(F.col("previous_revenue") != 0,
+               change * 100 / F.col("previous_revenue")).alias("change_percentage"))

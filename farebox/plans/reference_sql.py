@@ -493,3 +493,31 @@ FROM k GROUP BY brand ORDER BY avg_price DESC NULLS LAST, brand
 """
 
 ALL["average_price_by_brand"] = AVERAGE_PRICE_BY_BRAND
+
+MONTH_OVER_MONTH_ZONE_REVENUE = f"""
+WITH m AS (
+  SELECT revenue_zone, service_type, revenue_month,
+         year(revenue_month) * 12 + month(revenue_month) AS month_index,
+         revenue_monthly_total_amount AS revenue
+  FROM ({MONTHLY_ZONE_REVENUE}))
+SELECT c.revenue_zone, c.service_type, c.revenue_month, c.revenue,
+       p.revenue AS previous_month_revenue, c.revenue - p.revenue AS revenue_change,
+       CASE WHEN p.revenue <> 0 THEN (c.revenue - p.revenue) * 100 / p.revenue END AS change_percentage
+FROM m c JOIN m p ON c.month_index = p.month_index + 1 AND c.revenue_zone = p.revenue_zone
+                 AND c.service_type = p.service_type
+"""
+
+PARTIAL_RECORD_SHARE = """
+SELECT service, year_month, count(*) AS trips,
+       count_if(passenger_count IS NULL AND RatecodeID IS NULL) AS partial_trips,
+       count_if(passenger_count IS NULL AND RatecodeID IS NULL) / count(*) AS partial_share
+FROM (SELECT 'yellow' AS service, strftime(tpep_pickup_datetime, '%Y-%m') AS year_month,
+             passenger_count, RatecodeID FROM yellow_trips
+      UNION ALL
+      SELECT 'green', strftime(lpep_pickup_datetime, '%Y-%m'), passenger_count, RatecodeID
+      FROM green_trips)
+GROUP BY 1, 2
+"""
+
+ALL["month_over_month_zone_revenue"] = MONTH_OVER_MONTH_ZONE_REVENUE
+ALL["partial_record_share"] = PARTIAL_RECORD_SHARE

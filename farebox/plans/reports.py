@@ -188,3 +188,24 @@ def apply_user_function(df: DataFrame, fn, return_type, cols: list[str],
     else:
         udf = F.udf(fn, return_type, useArrow=True)
     return df.withColumn(name, udf(*[F.col(c) for c in cols]))
+
+
+def partial_record_share(trips: dict[str, DataFrame]) -> DataFrame:
+    """Share of partial records per service and pickup month.
+
+    A partial record lacks its passenger count and rate code (the monthly
+    files leave both empty for such trips).  ``trips`` maps a service name
+    to its raw trips; pickup time is the service's pickup column.
+    """
+    pickup = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime"}
+    frames = []
+    for service, df in trips.items():
+        partial = F.col("passenger_count").isNull() & F.col("RatecodeID").isNull()
+        frames.append(df.groupBy(F.lit(service).alias("service"),
+                                 F.date_format(pickup[service], "yyyy-MM").alias("year_month"))
+                      .agg(F.count(F.lit(1)).alias("trips"),
+                           F.count_if(partial).alias("partial_trips")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.withColumn("partial_share", F.col("partial_trips") / F.col("trips"))

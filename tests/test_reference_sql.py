@@ -46,6 +46,8 @@ JOBS = {
     "rewrite_month_files": loading.rewrite_month_files,
     "hvfhv_to_parquet": loading.hvfhv_to_parquet,
     "average_price_by_brand": reports.average_price_by_brand,
+    "month_over_month_zone_revenue": warehouse.month_over_month_zone_revenue,
+    "partial_record_share": reports.partial_record_share,
 }
 
 ORDERED = {"distance_bands", "quarterly_revenue_yoy", "least_frequent_pickup_zones",
