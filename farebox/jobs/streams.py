@@ -14,12 +14,9 @@ how the stream was cut into batches or how late a message arrived.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.plans import models as M
 from farebox.operators import relational as R
 from farebox.session import work_dir
 from farebox.sources.tables import read_table
@@ -30,8 +27,6 @@ from farebox.streaming.changelog import count_changelog
 from farebox.streaming.sinks import (BatchFolders, MergedTable, latest_by_key, run_stream,
                                      sum_by_key)
 
-log = logging.getLogger(__name__)
-
 #: Micro-batches between compactions of a merged result (see MergedTable).
 COMPACT_EVERY = 50
 
@@ -216,23 +211,23 @@ def payment_type_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int
 
 
 def dropoff_location_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every ride message, the running count of messages with its key so far."""
+    """For every ride message, the running count of messages with its key so far.
+
+    Two queries over the same topic, each with its own checkpoint: the
+    stateful changelog, and a stateless one that quarantines undecodable
+    messages.
+    """
     rp = Replay(spark, tables_dir, "count_changelog", "rides")
     decoded = K.decode_rides(rp.stream())
-    quarantine = rp.table("quarantine")
     changes = count_changelog(decoded.where(F.col("ok") & F.col("key_text").isNotNull()))
     out = rp.table("changelog")
     run_stream(changes, rp.checkpoint, out.write)
-    _quarantine_once(rp, K.decode_rides(TP.read_topic_batch(spark, rp.topic_dir, "rides")),
-                     quarantine)
+    quarantine = rp.table("quarantine")
+    bad = K.split_decoded(K.decode_rides(rp.stream()), F.col("ok"))[1]
+    run_stream(bad, f"{rp.checkpoint}_quarantine", quarantine.write)
     return out.read(spark).drop("batch_id")
 
 
-def _quarantine_once(rp: Replay, decoded_batch: DataFrame, quarantine: BatchFolders) -> None:
-    _, bad = K.split_decoded(decoded_batch, F.col("ok"))
-    quarantine.write(bad, 0)
-
-
 def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride messages per message key in 10-second tumbling windows of record time.
 

@@ -42,10 +42,6 @@ def split_decoded(decoded: DataFrame, ok: Column) -> tuple[DataFrame, DataFrame]
     return decoded.where(ok), bad
 
 
-def field(doc: Column, name: str) -> Column:
-    return doc[name]
-
-
 def field_or_alias(doc: Column, name: str, alias: str) -> Column:
     """Field ``name``, or ``alias`` when ``name`` is absent (older producers)."""
     return F.when(F.map_contains_key(doc, name), doc[name]).otherwise(doc[alias])
@@ -84,8 +80,8 @@ def typed(text: Column, kind: str) -> Column:
 def decode_rides(messages: DataFrame) -> DataFrame:
     """Ride messages to typed trip columns plus message coordinates.
 
-    Adds ``ok`` (the value is a JSON object), ``key_text``, ``vendor``
-    (VendorID, or VendorId from older producers) and the 17 other ride
+    Adds ``ok`` (the value is a JSON object), ``key_text``, ``VendorID``
+    (from VendorID, or VendorId from older producers) and the 17 other ride
     fields; VendorID and payment_type stay text.
     """
     m = with_json_object(messages, "_doc")
