@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import relational as R
 from farebox.session import work_dir
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, table_path
 from farebox.streaming import codecs as K
 from farebox.streaming import topics as TP
 from farebox.streaming import windows as WN
@@ -36,23 +36,33 @@ COMPACT_EVERY = 50
 # --------------------------------------------------------------------------
 
 class Replay:
-    """Folders of one stream job: staged topic, checkpoint, sink tables."""
+    """Source, checkpoint and sink folders of one stream job.
+
+    With one arrival slice the job streams the ``broker_messages`` table in
+    place; with several (or ``stage=False``, for jobs that publish their own
+    slices) the topic is published to a topic folder under the job's work
+    folder first.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, name: str, topics,
                  slices: int = 1, stage: bool = True):
         self.spark = spark
         self.root = work_dir(spark, name)
         self.topic_dir = f"{self.root}/topic"
+        self.glob = None
         self.checkpoint = f"{self.root}/checkpoint"
         self.topics = [topics] if isinstance(topics, str) else list(topics)
         self.messages = read_table(spark, tables_dir, "broker_messages")
-        if stage:
+        if stage and slices > 1:
             TP.stage_topic(self.messages, self.topic_dir, self.topics, slices)
+        elif stage:
+            self.topic_dir, self.glob = TP.table_source(
+                spark, table_path(tables_dir, "broker_messages"))
 
     def stream(self, topic: str | None = None, starting: str = "earliest",
                max_files: int | None = None) -> DataFrame:
         return TP.read_topic(self.spark, self.topic_dir, topic or self.topics[0], starting,
-                             max_files)
+                             max_files, glob=self.glob)
 
     def table(self, name: str, partition_by=None) -> BatchFolders:
         return BatchFolders(f"{self.root}/{name}", partition_by)

@@ -61,6 +61,21 @@ def stage_topic(messages: DataFrame, folder: str, topics, slices: int = 1) -> No
         publish(part, folder)
 
 
+def table_source(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """(folder, file glob) under which a stream reads a message table in place.
+
+    A table stored as a folder of files is streamed as it is; a table
+    stored as a single file is streamed from its parent folder, limited to
+    that file's name.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return table_path, None
+    return str(path.getParent().toString()), path.getName()
+
+
 def end_offsets(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """The last offset of every partition of a topic folder, one row per partition."""
     return (spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
@@ -70,14 +85,15 @@ def end_offsets(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "earliest",
                max_files_per_trigger: int | None = None,
-               kafka_options: dict | None = None) -> DataFrame:
+               kafka_options: dict | None = None, glob: str | None = None) -> DataFrame:
     """Subscribe to ``topic`` as a stream of Kafka record columns.
 
     ``source`` is a topic folder, or ``kafka://host:port[,host:port]`` for a
     broker.  ``starting='latest'`` skips every message already published
     when the stream is defined: for a folder, the current end offset of each
     partition is read once (one row per partition) and only later offsets
-    pass.
+    pass.  ``glob`` limits a folder to the files whose names match it (a
+    message table stored as one file among others).
     """
     if source.startswith("kafka://"):
         reader = (spark.readStream.format("kafka")
@@ -90,6 +106,8 @@ def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "ea
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(source).where(F.col("topic") == topic)
     if starting == "latest":
         ends = end_offsets(spark, source, topic).collect()

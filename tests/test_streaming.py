@@ -145,7 +145,7 @@ def _pairs(spark, rides, pickups):
     rp = S.Replay.__new__(S.Replay)
     rp.spark = spark
     rp.root = scratch(spark, "pairs")
-    rp.topic_dir = f"{rp.root}/topic"
+    rp.topic_dir, rp.glob = f"{rp.root}/topic", None
     rp.checkpoint = f"{rp.root}/checkpoint"
     rp.topics = ["rides", "pickup_locations"]
     TP.publish(messages(spark, rides, "rides").unionByName(
@@ -176,6 +176,7 @@ def test_landing_is_exactly_once_across_runs(spark):
     rp.spark, rp.messages = spark, msgs
     rp.root = scratch(spark, "landing")
     rp.topic_dir, rp.checkpoint, rp.topics = f"{rp.root}/topic", f"{rp.root}/ck", ["rides"]
+    rp.glob = None
     parts = TP.time_slices(msgs, "rides", 3)
     TP.publish(parts[0], rp.topic_dir)
     S.land_rides(rp, max_files=1)
