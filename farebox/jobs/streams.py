@@ -585,11 +585,11 @@ def late_events_dropped(spark: SparkSession, tables_dir: str, delay_seconds: int
                         window: str = "1 minute", slices: int = 8) -> DataFrame:
     """Messages a watermarked one-minute window job would discard as too late.
 
-    The topic is replayed in ``slices`` arrival batches.  The watermark in
-    force for a batch is the largest event time of all earlier batches minus
-    the delay (Spark's rule); a message is too late when the end of its
-    window is not after that watermark.  Each such message is listed with
-    the watermark in force when it arrived.
+    The topic is replayed in ``slices`` arrival batches.  Spark moves the
+    watermark after each batch to the largest event time seen minus the
+    delay, and drops an arriving row when the end of its window is not after
+    the watermark of the batch before (late rows are judged one batch behind
+    state eviction).  Each dropped message is listed with that watermark.
     """
     rp = Replay(spark, tables_dir, "late_events", "test_events", slices=slices)
     late = rp.table("late")
@@ -598,7 +598,8 @@ def late_events_dropped(spark: SparkSession, tables_dir: str, delay_seconds: int
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = batch.where(F.col("ok") & F.col("event_timestamp").isNotNull())
-        prior = progress.read(spark, "max_event_time timestamp").where(F.col("batch_id") < batch_id)
+        prior = (progress.read(spark, "max_event_time timestamp")
+                 .where(F.col("batch_id") < batch_id - 1))
         wm = prior.agg((F.max("max_event_time") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
                        .alias("watermark"))
         w_end = F.window("event_timestamp", window).end
