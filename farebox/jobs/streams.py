@@ -1,11 +1,12 @@
 """Runnable stream jobs over the broker messages: each takes (spark, tables_dir).
 
-Each job stages the topics it reads from the ``broker_messages`` table into
-a topic folder (Kafka record columns, published in arrival order), runs a
-Structured Streaming query over it with a checkpoint and a replay-safe
-sink, and returns the sink's table.  Replays use ``availableNow``: the
-query processes everything published and stops; restarting on the same
-checkpoint resumes after the last committed micro-batch.
+Each job streams its topic out of the ``broker_messages`` table (read in
+place, or first published in arrival slices when a job replays the topic
+in several runs), runs a Structured Streaming query with a checkpoint and a
+replay-safe sink, and returns the sink's table.  Replays use
+``availableNow``: the query processes everything published and stops;
+restarting on the same checkpoint resumes after the last committed
+micro-batch.
 
 Counts and sessions are computed per micro-batch and merged in the sink
 (see :mod:`farebox.streaming.windows`), so the result does not depend on
@@ -68,8 +69,8 @@ class Replay:
         return BatchFolders(f"{self.root}/{name}", partition_by)
 
 
-def _partials_job(replay: Replay, decoded: DataFrame, per_batch, merge, keep=None,
-                  max_files: int | None = None) -> MergedTable:
+def _partials_job(replay: Replay, decoded: DataFrame, per_batch, merge,
+                  keep=None) -> MergedTable:
     """Run ``per_batch`` on every micro-batch's decodable rows; quarantine the rest.
 
     The partial results are merged by ``merge`` on read and compacted every
