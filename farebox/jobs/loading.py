@@ -69,14 +69,11 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.load_audit(targets)
 
 
-def csv_to_revenue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From landed CSV lines to the monthly revenue mart.
-
-    Backfills both services over every landed month, stages them (text ids
-    converted to integers), builds and materializes the fact table, then
-    aggregates and materializes the mart.
+def refresh_revenue(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Load every landed month of both services into the targets under ``root``
+    (insert-only, so months already loaded add nothing), then rebuild the
+    fact table and the monthly revenue mart from the targets.
     """
-    root = work_dir(spark, "refresh")
     targets = backfill_all(spark, tables_dir, root)
     green = M.stage_green(LD.raw_from_loaded(targets["green"], "green"))
     yellow = M.stage_yellow(LD.raw_from_loaded(targets["yellow"], "yellow"))
@@ -85,6 +82,16 @@ def csv_to_revenue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.materialize(M.monthly_zone_revenue(fact), f"{root}/monthly_zone_revenue")
 
 
+def csv_to_revenue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From landed CSV lines to the monthly revenue mart.
+
+    Backfills both services over every landed month, stages them (text ids
+    converted to integers), builds and materializes the fact table, then
+    aggregates and materializes the mart.
+    """
+    return refresh_revenue(spark, tables_dir, work_dir(spark, "refresh"))
+
+
 def normalize_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file of each service cast to its schema, one folder per month.
 

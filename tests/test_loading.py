@@ -132,3 +132,11 @@ def test_even_files_stay_within_one_row_across_many_input_splits(spark):
     counts = [spark.read.parquet(os.path.join(dest, f)).count() for f in files]
     assert len(files) == 24 and max(counts) - min(counts) <= 1
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_refreshing_again_leaves_the_mart_unchanged(spark):
+    from farebox.jobs.loading import refresh_revenue
+    root = scratch(spark, "refresh")
+    first = refresh_revenue(spark, data_dir(), root).collect()
+    again = refresh_revenue(spark, data_dir(), root)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first), key=str)
