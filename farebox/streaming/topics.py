@@ -21,7 +21,17 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
 def publish(messages: DataFrame, folder: str) -> None:
-    """Append messages (Kafka record columns) to a topic folder as new files."""
+    """Append messages to a topic folder as new files, or send them to a broker.
+
+    For a folder the rows carry Kafka's record columns.  For
+    ``kafka://host:port`` only ``topic``, ``key`` and ``value`` are sent;
+    the broker assigns partitions, offsets and record times.
+    """
+    if folder.startswith("kafka://"):
+        (messages.select("topic", F.col("key").cast("binary"), F.col("value").cast("binary"))
+         .write.format("kafka").option("kafka.bootstrap.servers", folder[len("kafka://"):])
+         .save())
+        return
     messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(folder)
 
 
