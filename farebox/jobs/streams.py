@@ -99,6 +99,20 @@ def _summed(keys: list[str], counts: list[str]):
     return lambda df: sum_by_key(df, keys, counts)
 
 
+def _touched_totals(merged: MergedTable, part: DataFrame, keys: list[str]) -> DataFrame:
+    """Current totals of the windows one micro-batch touched.
+
+    Reads only windows starting at or after the earliest touched one (a
+    filter Parquet statistics can use on the window-sorted snapshots), then
+    keeps the touched keys with a semi-join.
+    """
+    earliest = part.agg(F.min("window_start")).first()[0]
+    if earliest is None:
+        return merged.read(part.sparkSession).limit(0)
+    recent = merged.read(part.sparkSession).where(F.col("window_start") >= F.lit(earliest))
+    return recent.join(part.select(*keys), keys, "left_semi")
+
+
 # --------------------------------------------------------------------------
 # delimited rides (topic rides_csv)
 # --------------------------------------------------------------------------
@@ -116,7 +130,7 @@ def _sliding(rp: Replay, publish_to: BatchFolders | None = None) -> MergedTable:
     keys = ["window_start", "window_end", "vendor_id"]
     partials = rp.table("partials")
     quarantine = rp.table("quarantine")
-    merged = MergedTable(partials, _summed(keys, ["count"]))
+    merged = MergedTable(partials, _summed(keys, ["count"]), cluster_by=["window_start"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -129,8 +143,8 @@ def _sliding(rp: Replay, publish_to: BatchFolders | None = None) -> MergedTable:
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             merged.compact(rp.spark)
         if publish_to is not None:
-            totals = merged.read(rp.spark).join(part.select(*keys), keys, "left_semi")
-            publish_to.write(_vendor_count_messages(totals), batch_id)
+            publish_to.write(_vendor_count_messages(_touched_totals(merged, part, keys)),
+                             batch_id)
         batch.unpersist()
 
     run_stream(K.decode_delimited(rp.stream()), rp.checkpoint, handle)
@@ -250,7 +264,7 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     partials = rp.table("partials")
     quarantine = rp.table("quarantine")
     published = rp.table("location_counts")
-    merged = MergedTable(partials, _summed(keys, ["count"]))
+    merged = MergedTable(partials, _summed(keys, ["count"]), cluster_by=["window_start"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -262,7 +276,7 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarantine.write(bad, batch_id)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             merged.compact(rp.spark)
-        totals = merged.read(rp.spark).join(part.select(*keys), keys, "left_semi")
+        totals = _touched_totals(merged, part, keys)
         published.write(totals.select(
             F.lit("location_counts").alias("topic"), F.col("key"),
             K.json_value({"window_start": F.col("window_start").cast("string"),

@@ -108,10 +108,12 @@ class MergedTable:
     by the table's retention policy.
     """
 
-    def __init__(self, partials: BatchFolders, merge, snapshots: str | None = None):
+    def __init__(self, partials: BatchFolders, merge, snapshots: str | None = None,
+                 cluster_by: list[str] | None = None):
         self.partials = partials
         self.merge = merge
         self.snapshots = (snapshots or f"{partials.path}_snapshots").rstrip("/")
+        self.cluster_by = cluster_by or []
 
     def _latest_snapshot(self, spark: SparkSession):
         if not path_exists(spark, self.snapshots):
@@ -137,5 +139,9 @@ class MergedTable:
         if newest is None or newest == self._latest_snapshot(spark):
             return newest
         merged = self.read(spark, schema)
+        if self.cluster_by:
+            # Sorted snapshots let Parquet statistics skip row groups when a
+            # reader asks only for recent windows.
+            merged = merged.sortWithinPartitions(*self.cluster_by)
         merged.write.mode("overwrite").parquet(f"{self.snapshots}/upto={newest}")
         return int(newest)

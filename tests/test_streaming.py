@@ -265,3 +265,15 @@ def test_late_events_are_exactly_what_spark_drops(spark):
     expected = WN.window_counts(kept, "event_timestamp", [], "1 minute").select("window_start", "count")
     assert late.count() > 0
     assert native.exceptAll(expected).count() == 0 and expected.exceptAll(native).count() == 0
+
+
+def test_reading_from_latest_skips_what_was_already_published(spark):
+    consumed = S.read_topic_from_latest(spark, data_dir())
+    rides = S.read_table(spark, data_dir(), "broker_messages").where("topic = 'rides'")
+    cut = rides.select(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    before = rides.where(F.unix_micros("timestamp") < cut)
+    after = rides.where(F.unix_micros("timestamp") >= cut)
+    got = consumed.select("partition", "offset")
+    assert got.join(before.select("partition", "offset"), ["partition", "offset"]).count() == 0
+    assert got.exceptAll(after.select("partition", "offset")).count() == 0
+    assert after.select("partition", "offset").exceptAll(got).count() == 0
