@@ -29,7 +29,7 @@ def load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{root}/green_trips"
     LD.load_month(spark, _lines(spark, tables_dir), target, "green", "2019-10",
                   quarantine=f"{root}/quarantine")
-    return spark.read.parquet(target)
+    return LD.read_loaded(spark, target, LD.loaded_columns("green"))
 
 
 def load_month_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def load_month_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     LD.load_month_warehouse(spark, _lines(spark, tables_dir), target, "yellow", "2019-01",
                             quarantine=f"{root}/quarantine")
     cols = ["unique_row_id", "filename"] + [n for n, _ in LD.warehouse_layout("yellow")]
-    return spark.read.parquet(target).select(*cols)
+    return LD.read_loaded(spark, target, cols)
 
 
 def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{root}/yellow_trips"
     LD.backfill(spark, _lines(spark, tables_dir), target, "yellow", "2020-01", "2020-12",
                 quarantine=f"{root}/quarantine")
-    return spark.read.parquet(target)
+    return LD.read_loaded(spark, target, LD.loaded_columns("yellow"))
 
 
 def backfill_all(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
@@ -59,7 +59,7 @@ def backfill_all(spark: SparkSession, tables_dir: str, root: str) -> dict[str, D
         target = f"{root}/{service}_trips"
         LD.backfill(spark, lines, target, service, None, None,
                     quarantine=f"{root}/quarantine_{service}")
-        out[service] = spark.read.parquet(target)
+        out[service] = LD.read_loaded(spark, target, LD.loaded_columns(service))
     return out
 
 
