@@ -136,3 +136,10 @@ def partial_record_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of partial records per cab service and pickup month."""
     return P.partial_record_share({"yellow": read_table(spark, tables_dir, "yellow_trips"),
                                    "green": read_table(spark, tables_dir, "green_trips")})
+
+
+def late_message_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and arrival hour, the share of messages arriving behind the
+    running maximum event time and the watermark delays that would keep them."""
+    from farebox.streaming.lateness import late_message_share as lateness
+    return lateness(read_table(spark, tables_dir, "broker_messages"))
