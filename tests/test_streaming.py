@@ -11,6 +11,8 @@ import json
 import random
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from farebox.jobs import streams as S
@@ -45,6 +47,49 @@ def test_sessions_join_at_exactly_the_gap(spark):
     assert out == [(times[0], times[1], 2), (times[2], times[2], 1)]
 
 
+def sequential_sessions(events, gap_seconds):
+    """events: (key, time); sessions by a sort and a scan, a null time alone."""
+    out, open_ = [], {}
+    ordered = sorted(events, key=lambda e: (e[0] is not None, e[0] or 0,
+                                           e[1] is not None, e[1] or BASE))
+    for k, t in ordered:
+        if t is None:
+            out.append((k, None, None, 1))
+            continue
+        cur = open_.get(k)
+        if cur and (t - cur[2]).total_seconds() <= gap_seconds:
+            cur[2], cur[3] = t, cur[3] + 1
+        else:
+            if cur:
+                out.append(tuple(cur))
+            open_[k] = [k, t, t, 1]
+    out.extend(tuple(v) for v in open_.values())
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "timestamp"])
+def test_sessions_of_a_hot_key_over_many_ranges_and_small_batches(spark, time_type):
+    rng = random.Random(11)
+    events = []
+    for i in range(2500):
+        # one key holds most events; null keys, null times and exact-gap steps mixed in
+        k = 5 if i % 10 < 8 else rng.choice([1, 2, None])
+        t = None if rng.random() < 0.02 else BASE + dt.timedelta(seconds=rng.choice(
+            [rng.randint(0, 40000), 60 * rng.randint(0, 600)]))
+        events.append((k, t))
+    df = spark.createDataFrame(events, f"k int, t {time_type}")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = WN.sessions(df, ["k"], "t", 60, ranges=13).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+    # naive datetimes go in and come out in the same (process) zone for both types
+    got_rows = [(r.k, r.session_start, r.session_last, r["count"]) for r in got]
+    assert sorted(got_rows, key=repr) == sequential_sessions(events, 60)
+
+
 def test_merged_partial_sessions_equal_sessions_of_all_events(spark):
     rng = random.Random(7)
     events = [(rng.randint(1, 3), BASE + dt.timedelta(seconds=rng.randint(0, 7200)))
