@@ -24,7 +24,7 @@ from farebox.sources.tables import read_table, table_path
 from farebox.streaming import codecs as K
 from farebox.streaming import topics as TP
 from farebox.streaming import windows as WN
-from farebox.streaming.changelog import count_changelog
+from farebox.streaming.changelog import Changelog
 from farebox.streaming.sinks import (BatchFolders, MergedTable, latest_by_key, run_stream,
                                      sum_by_key)
 
@@ -244,13 +244,13 @@ def dropoff_location_count_changelog(spark: SparkSession, tables_dir: str) -> Da
     """
     rp = Replay(spark, tables_dir, "count_changelog", "rides")
     decoded = K.decode_rides(rp.stream())
-    changes = count_changelog(decoded.where(F.col("ok") & F.col("key_text").isNotNull()))
-    out = rp.table("changelog")
-    run_stream(changes, rp.checkpoint, out.write)
+    out = Changelog(f"{rp.root}/changelog")
+    run_stream(decoded.where(F.col("ok") & F.col("key_text").isNotNull()), rp.checkpoint,
+               out.write)
     quarantine = rp.table("quarantine")
     bad = K.split_decoded(K.decode_rides(rp.stream()), F.col("ok"))[1]
     run_stream(bad, f"{rp.checkpoint}_quarantine", quarantine.write)
-    return out.read(spark).drop("batch_id")
+    return out.read(spark)
 
 
 def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

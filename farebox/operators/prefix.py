@@ -3,17 +3,17 @@
 A running maximum over a whole group (``max(...) over (partition by g order
 by t rows between unbounded preceding and 1 preceding)``) sorts every row
 of the group in one task, so a group holding a third of all rows would
-hold a third of the data in one task.  :func:`max_before` computes the same
-values as a two-level prefix:
+hold a third of the data in one task.  :func:`max_before` and
+:func:`count_before` compute the same values as a two-level prefix:
 
 1. the rows are range-partitioned on (group, order) and sorted within each
    range, so every task holds one contiguous, bounded slice of the order;
-2. one Arrow-batched pass per range computes the running maximum inside
+2. one Arrow-batched pass per range computes the running maximum (or count) inside
    the range (no further shuffle);
-3. the per-range maxima, one row per (range, group), get a prefix maximum
-   over the ranges before them - a table of at most ranges x groups rows,
+3. the per-range maxima (or counts), one row per (range, group), get a prefix
+   maximum (or sum) over the ranges before them - at most ranges x groups rows,
    broadcast after a size check;
-4. each row takes the larger of its in-range and before-range maxima.
+4. each row combines its in-range and before-range values.
 
 The ranged rows are checkpointed between (2) and (3) so the range ids stay
 fixed when a lost executor forces a recomputation.
@@ -32,18 +32,34 @@ from farebox.session import checkpoint_root
 
 _NONE = np.iinfo(np.int64).min
 
+#: Inputs up to this many rows are small enough to sort in one task; callers
+#: use a plain window for them and the ranged prefix only beyond.
+ONE_TASK_ROWS = 1_000_000
 
-def _in_range_max_before(group: str, value: str, out: str):
-    """A mapInPandas function: per row, the max of ``value`` over earlier rows of its group.
+
+def fits_one_task(df: DataFrame, max_rows: int = ONE_TASK_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a bounded ``limit`` count)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def _in_range_before(group: str, value: str | None, out: str):
+    """A mapInPandas function: per row, the max of ``value`` (or, when ``value``
+    is None, the number of rows) over earlier rows of its group.
 
     Rows arrive sorted by (group, order) within the partition; the running
-    maximum of each group is carried across Arrow batches.
+    aggregate of each group is carried across Arrow batches.
     """
+    counting = value is None
+    empty = 0 if counting else _NONE
+
     def run(batches):
         carried: dict = {}
         for pdf in batches:
-            values = pdf[value].astype("Int64").fillna(_NONE).to_numpy(dtype=np.int64)
-            before = np.full(len(pdf), _NONE, dtype=np.int64)
+            if counting:
+                values = np.ones(len(pdf), dtype=np.int64)
+            else:
+                values = pdf[value].astype("Int64").fillna(_NONE).to_numpy(dtype=np.int64)
+            before = np.full(len(pdf), empty, dtype=np.int64)
             groups = pdf[group].to_numpy()
             start = 0
             while start < len(pdf):
@@ -51,42 +67,72 @@ def _in_range_max_before(group: str, value: str, out: str):
                 stop = start + 1
                 while stop < len(pdf) and groups[stop] == g:
                     stop += 1
-                seg = np.maximum.accumulate(values[start:stop])
-                prior = carried.get(g, _NONE)
-                before[start] = prior
-                before[start + 1:stop] = np.maximum(seg[:-1], prior)
-                carried[g] = max(prior, int(seg[-1]))
+                prior = carried.get(g, empty)
+                if counting:
+                    seg = np.cumsum(values[start:stop]) + prior
+                    before[start] = prior
+                    before[start + 1:stop] = seg[:-1]
+                    carried[g] = int(seg[-1])
+                else:
+                    seg = np.maximum.accumulate(values[start:stop])
+                    before[start] = prior
+                    before[start + 1:stop] = np.maximum(seg[:-1], prior)
+                    carried[g] = max(prior, int(seg[-1]))
                 start = stop
             result = pd.Series(before, dtype="Int64")
-            result[before == _NONE] = pd.NA
+            if not counting:
+                result[before == _NONE] = pd.NA
             yield pdf.assign(**{out: result})
     return run
 
 
-def max_before(df: DataFrame, group: str, order: list[str], value: str,
-               out: str = "max_before", ranges: int | None = None) -> DataFrame:
-    """Add ``out``: the max of the long column ``value`` over rows of the same
-    ``group`` that come strictly before the row in ``order`` (null when none do).
-
-    ``order`` must be unique within a group (ties would make "before"
-    ambiguous).  ``ranges`` defaults to the number of input partitions, so
-    each range is about one input split.
-    """
+def _before(df: DataFrame, group: str, order: list[str], value: str | None,
+            out: str, ranges: int | None) -> DataFrame:
     n = ranges or max(df.rdd.getNumPartitions(), 1)
     checkpoint_root(df.sparkSession)
     keys = [group, *order]
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_range", F.spark_partition_id()))
     local = ranged.mapInPandas(
-        _in_range_max_before(group, value, "_in_range"),
+        _in_range_before(group, value, "_in_range"),
         T.StructType(ranged.schema.fields + [T.StructField("_in_range", T.LongType(), True)]),
     ).checkpoint(eager=True)
-    per_range = local.groupBy("_range", group).agg(F.max(value).alias("_range_max"))
+    if value is None:
+        per_range = local.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_range_agg"))
+        combine = F.sum
+    else:
+        per_range = local.groupBy("_range", group).agg(F.max(value).alias("_range_agg"))
+        combine = F.max
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior = broadcast_if_small(per_range.select(
         F.col("_range").alias("_p_range"), F.col(group).alias("_p_group"),
-        F.max("_range_max").over(earlier).alias("_before_range")))
+        combine("_range_agg").over(earlier).alias("_before_range")))
     joined = local.join(prior, (local["_range"] == prior["_p_range"])
                         & local[group].eqNullSafe(prior["_p_group"]))
-    result = joined.withColumn(out, F.greatest("_in_range", "_before_range"))
-    return result.select(*df.columns, out)
+    if value is None:
+        total = F.col("_in_range") + F.coalesce(F.col("_before_range"), F.lit(0)).cast("long")
+    else:
+        total = F.greatest("_in_range", "_before_range")
+    return joined.withColumn(out, total).select(*df.columns, out)
+
+
+def max_before(df: DataFrame, group: str, order: list[str], value: str,
+               out: str = "max_before", ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the max of the long column ``value`` over rows of the same
+    ``group`` that come strictly before the row in ``order`` (null when none do).
+
+    ``order`` must be unique within a group (ties would make "before"
+    ambiguous).  ``ranges`` defaults to the number of input partitions, so
+    each range is about one input split.
+    """
+    return _before(df, group, order, value, out, ranges)
+
+
+def count_before(df: DataFrame, group: str, order: list[str],
+                 out: str = "count_before", ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the number of rows of the same ``group`` strictly before the
+    row in ``order`` (``row_number() - 1`` without sorting a group in one task).
+
+    ``order`` must be unique within a group.
+    """
+    return _before(df, group, order, None, out, ranges)

@@ -1,51 +1,88 @@
 """Per-record running counts: one output row for every input message.
 
 A streaming aggregate emits at most one update per key per micro-batch;
-a changelog needs the new count after *each* record.  The state per key is
-a single long (messages seen so far); each micro-batch's rows of a key are
-sorted by the given order and numbered on from that count.
+a changelog needs the new count after *each* record.  Each micro-batch is
+numbered as a batch: a row's count is its key's total before the batch,
+plus the rows of its key ahead of it in the batch - in (time, partition,
+offset) order - plus one.  For a batch larger than one task should sort,
+the in-batch position comes from :func:`farebox.operators.prefix.count_before`,
+so a key holding most of the batch is still spread over many tasks (a first
+run over a long topic puts the whole history into one batch).
+
+:class:`Changelog` is the stream sink: it writes each batch's rows and its
+per-key counts into folders named by batch id, so a replayed batch reads
+the same totals and rewrites the same output (exactly-once), and keeps
+the running totals as summed per-batch counts with periodic snapshots.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from farebox.functions.python import portable
+from farebox.operators.prefix import count_before, fits_one_task
+from farebox.operators.relational import broadcast_if_small
+from farebox.streaming.sinks import BatchFolders, MergedTable, sum_by_key
 
 OUTPUT_SCHEMA = "key string, partition int, offset long, running_count long"
-STATE_SCHEMA = "seen long"
+TOTALS_SCHEMA = "key string, seen long"
 
 
-def _number(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.sort_values(["_ts", "partition", "offset"], kind="stable")
-    counts = seen + pd.RangeIndex(1, len(batch) + 1)
-    state.update((int(seen + len(batch)),))
-    yield pd.DataFrame({"key": batch["key"].astype(object), "partition": batch["partition"],
-                        "offset": batch["offset"], "running_count": counts.astype("int64")})
+def number_batch(messages: DataFrame, prior: DataFrame | None = None,
+                 key_col: str = "key_text", time_col: str = "timestamp",
+                 ranges: int | None = None) -> DataFrame:
+    """Each message's running count: its key's ``seen`` total in ``prior`` (none:
+    zero) plus its place among the key's messages here, in (time, partition,
+    offset) order."""
+    rows = messages.select(F.col(key_col).cast("string").alias("key"),
+                           F.unix_micros(time_col).alias("_ts"), "partition", "offset")
+    order = ["_ts", "partition", "offset"]
+    if ranges is None and fits_one_task(rows):
+        # a batch this small has no key too large for one task
+        w = Window.partitionBy("key").orderBy(*order)
+        numbered = rows.withColumn("_before", F.row_number().over(w) - 1)
+    else:
+        numbered = count_before(rows, "key", order, out="_before", ranges=ranges)
+    running = F.col("_before") + 1
+    if prior is not None:
+        seen = broadcast_if_small(prior.select(F.col("key").alias("_k"), "seen"))
+        numbered = numbered.join(seen, numbered["key"].eqNullSafe(seen["_k"]), "left")
+        running = running + F.coalesce(F.col("seen"), F.lit(0))
+    return numbered.select("key", "partition", "offset", running.cast("long").alias("running_count"))
 
 
 def count_changelog(messages: DataFrame, key_col: str = "key_text",
                     time_col: str = "timestamp") -> DataFrame:
-    """For each message, the number of messages with its key up to and including it.
+    """For each message of a batch DataFrame, the number of messages with its
+    key up to and including it (use :class:`Changelog` for a stream)."""
+    return number_batch(messages, None, key_col, time_col)
+
+
+class Changelog:
+    """Stream sink of a per-record changelog under ``path``.
 
-    ``messages`` needs ``key_col``, ``time_col``, ``partition`` and
-    ``offset``; works on a stream (state kept across micro-batches) and, as
-    a check, on a batch DataFrame.  Within a micro-batch, rows are numbered
-    in (time, partition, offset) order.
+    ``write`` is the ``foreachBatch`` handler; ``read`` returns the
+    changelog rows of every committed batch.
     """
-    rows = messages.selectExpr(f"{key_col} as key", f"unix_micros({time_col}) as _ts",
-                               "partition", "offset")
-    if not messages.isStreaming:
-        from pyspark.sql import Window
-        from pyspark.sql import functions as F
-        w = Window.partitionBy("key").orderBy("_ts", "partition", "offset")
-        return rows.select("key", "partition", "offset",
-                           F.row_number().over(w).cast("long").alias("running_count"))
-    return rows.groupBy("key").applyInPandasWithState(
-        portable(_number), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+    def __init__(self, path: str, key_col: str = "key_text", time_col: str = "timestamp",
+                 compact_every: int = 50):
+        self.output = BatchFolders(path)
+        self.totals = MergedTable(BatchFolders(f"{path.rstrip('/')}_counts"),
+                                  lambda df: sum_by_key(df, ["key"], ["seen"]))
+        self.key_col = key_col
+        self.time_col = time_col
+        self.compact_every = compact_every
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = self.totals.read_before(spark, batch_id, TOTALS_SCHEMA)
+        self.output.write(number_batch(batch, prior, self.key_col, self.time_col), batch_id)
+        counts = batch.groupBy(F.col(self.key_col).cast("string").alias("key")).agg(
+            F.count(F.lit(1)).alias("seen"))
+        self.totals.partials.write(counts, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.totals.compact(spark, TOTALS_SCHEMA)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.output.read(spark, OUTPUT_SCHEMA).drop("batch_id")

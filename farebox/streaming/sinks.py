@@ -115,13 +115,26 @@ class MergedTable:
         self.snapshots = (snapshots or f"{partials.path}_snapshots").rstrip("/")
         self.cluster_by = cluster_by or []
 
-    def _latest_snapshot(self, spark: SparkSession):
+    def _latest_snapshot(self, spark: SparkSession, below: int | None = None):
         if not path_exists(spark, self.snapshots):
             return None
-        marks = (spark.read.parquet(self.snapshots).select("upto").distinct()
-                 .agg(F.max("upto").alias("upto")).first())
+        marks = spark.read.parquet(self.snapshots).select("upto").distinct()
+        if below is not None:
+            marks = marks.where(F.col("upto") < below)
+        marks = marks.agg(F.max("upto").alias("upto")).first()
         return None if marks is None or marks["upto"] is None else int(marks["upto"])
 
+    def read_before(self, spark: SparkSession, batch_id: int, schema: str | None = None) -> DataFrame:
+        """The merged result of the batches before ``batch_id``: what that batch,
+        and any replay of it, must start from."""
+        upto = self._latest_snapshot(spark, below=batch_id)
+        parts = self.partials.read(spark, schema).where(F.col("batch_id") < batch_id)
+        if upto is None:
+            return self.merge(parts.drop("batch_id"))
+        snap = spark.read.parquet(f"{self.snapshots}/upto={upto}")
+        newer = parts.where(F.col("batch_id") > upto).drop("batch_id")
+        return self.merge(snap.unionByName(newer))
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         upto = self._latest_snapshot(spark)
         parts = self.partials.read(spark, schema)

@@ -12,7 +12,7 @@ import re
 import pytest
 from pyspark.sql import types as T
 
-from farebox.operators.prefix import max_before
+from farebox.operators.prefix import count_before, max_before
 from farebox.schemas import MESSAGE_SCHEMA
 from farebox.sources.tables import read_table
 from farebox.streaming.lateness import late_message_share
@@ -58,6 +58,19 @@ def test_max_before_with_one_range_and_with_more_ranges_than_rows(spark):
         assert got == expected
 
 
+def test_count_before_matches_a_sequential_count_with_a_hot_group(spark):
+    rng = random.Random(3)
+    rows = [("hot" if rng.random() < 0.7 else rng.choice(["a", None]), i, None) for i in range(2000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    seen, expected = {}, {}
+    for g, o, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+        expected[(g, o)] = seen.get(g, 0)
+        seen[g] = seen.get(g, 0) + 1
+    got = {(r.g, r.o): r.count_before for r in count_before(df, "g", ["o"], ranges=7).collect()}
+    assert got == expected
+
+
 def _time_micros(text):
     if not isinstance(text, str) or not TIME_TEXT.match(text.strip()):
         return None

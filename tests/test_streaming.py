@@ -20,7 +20,7 @@ from farebox.schemas import MESSAGE_SCHEMA
 from farebox.streaming import codecs as K
 from farebox.streaming import topics as TP
 from farebox.streaming import windows as WN
-from farebox.streaming.changelog import count_changelog
+from farebox.streaming.changelog import Changelog, count_changelog, number_batch
 from farebox.streaming.sinks import BatchFolders, run_stream
 from tests.conftest import data_dir
 
@@ -119,8 +119,8 @@ def _changelog_stream(spark, rows):
     folder = scratch(spark, "changelog")
     TP.publish(messages(spark, rows), folder)
     decoded = K.decode_rides(TP.read_topic(spark, folder, "rides"))
-    out = BatchFolders(f"{folder}-out")
-    run_stream(count_changelog(decoded.where(F.col("ok"))), f"{folder}-ck", out.write)
+    out = Changelog(f"{folder}-out")
+    run_stream(decoded.where(F.col("ok")), f"{folder}-ck", out.write)
     return sorted((r["key"], r["running_count"]) for r in out.read(spark).collect())
 
 
@@ -138,6 +138,25 @@ def test_changelog_one_key_twice(spark):
     assert _changelog_stream(spark, rows) == [("7", 1), ("7", 2)]
 
 
+def test_changelog_sink_over_batches_with_a_replay_and_snapshots(spark):
+    rows = [(str(k), "{}", p, o, BASE + dt.timedelta(seconds=o))
+            for o in range(60) for p, k in ((0, 7), (1, 7 if o % 3 else 8))]
+    decoded = K.decode_rides(messages(spark, rows))
+    sink = Changelog(scratch(spark, "changelog-sink"), compact_every=2)
+    cuts = [(0, 20), (20, 45), (45, 60)]
+    for batch_id, (lo, hi) in enumerate(cuts):
+        part = decoded.where((F.col("offset") >= lo) & (F.col("offset") < hi))
+        sink.write(part, batch_id)
+        if batch_id == 1:
+            sink.write(part, batch_id)  # a replayed batch rewrites the same rows
+    got = sink.read(spark)
+    whole = count_changelog(decoded)
+    assert got.count() == 120
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+    ranged = number_batch(decoded, None, ranges=5)
+    assert ranged.exceptAll(whole).count() == 0 and whole.exceptAll(ranged).count() == 0
+
+
 def test_changelog_stream_equals_batch_on_the_topic(spark):
     msgs = S.read_table(spark, data_dir(), "broker_messages").where("topic = 'rides'")
     decoded = K.decode_rides(msgs).where(F.col("ok") & F.col("key_text").isNotNull())
