@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.tokens import WordEncoder
+from farebox.llm.tokens import word_encoder
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
@@ -97,7 +97,7 @@ def _pieces(doc_id: int | None, ids: np.ndarray, size: int) -> Iterator[tuple]:
 
 
 def _packed(batches: Iterator[pa.RecordBatch], tokenizer_json: str, size: int, end_id: int) -> Iterator[Sequence]:
-    encoder, packer = WordEncoder(tokenizer_json), SumOfSquaresPacker(size)
+    encoder, packer = word_encoder(tokenizer_json), SumOfSquaresPacker(size)
     for batch in batches:
         doc_ids = batch.column(0).to_pylist()
         for block in encoder.encode(batch.column(1)):

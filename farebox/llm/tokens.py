@@ -8,6 +8,7 @@ often that this leaves a small share of the text to encode.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -126,3 +127,9 @@ class WordEncoder:
         for stop in stops.tolist():
             yield flat[begin:stop]
             begin = stop
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, with the pieces that earlier tasks have encoded."""
+    return WordEncoder(tokenizer_json)
