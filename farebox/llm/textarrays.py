@@ -99,11 +99,16 @@ def _powers_to(n: int) -> np.ndarray:
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; equal bytes have equal hashes wherever they stand."""
-    n = len(data)
+    return sequence_hashes(_BYTE_VALUES.take(data), start, end)
+
+
+def sequence_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of an array of 64-bit values."""
+    n = len(values)
     powers = _powers_to(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES.take(data) * powers[:n], out=sums[1:])
-    # Scale each range as if it began at byte n, since powers are only known from 0 on.
+    np.cumsum(values * powers[:n], out=sums[1:])
+    # Scale each range as if it began at n, then back to 0: only powers from 0 on are known.
     hashes = (sums[end] - sums[start]) * powers[n - start]
     return mixed(hashes * _inverse_power(n) + (end - start).astype(np.uint64))
 
