@@ -99,7 +99,8 @@ class _Shard:
         n_hit, items, spans = np.zeros(n, np.int64), {}, {}
         if self.size:
             symbols, document, word = (np.concatenate(x) for x in zip(*self.parts))
-            n_hit, items, spans = self._search(FMIndex(symbols), document, word, n)
+            n_hit, items, spans = self._search(
+                FMIndex(symbols, len(self.phrases.vocabulary) + 1), document, word, n)
         names = self.phrases.names
         for i, doc_id in enumerate(self.doc_ids):
             found = sorted({names[item] for item in items.get(i, ())})

@@ -56,13 +56,15 @@ class FMIndex:
     """Index of a text of word numbers from 1 on, in which 0 ends each passage.
 
     The text must end with 0.  Patterns never hold 0, so no match crosses from
-    one passage into the next.
+    one passage into the next.  Patterns may hold words below ``n_symbols``
+    that the text lacks.
     """
 
-    def __init__(self, symbols: np.ndarray, order: np.ndarray | None = None, sample: int = 16) -> None:
+    def __init__(self, symbols: np.ndarray, n_symbols: int = 0, order: np.ndarray | None = None,
+                 sample: int = 16) -> None:
         self.size = len(symbols)
         order = suffix_order(symbols) if order is None else order
-        n_symbols = int(symbols.max()) + 1
+        n_symbols = max(n_symbols, int(symbols.max()) + 1)
         self.smaller = np.append(0, np.cumsum(np.bincount(symbols, minlength=n_symbols)))[:-1]
         # Every sample-th place is kept, and those after a separator: the walk back ends there.
         kept = np.arange(self.size) % sample == 0
@@ -127,7 +129,7 @@ def earliest_places(symbols: np.ndarray, starts: np.ndarray, size: int) -> tuple
     that window's matches.  Returns the windows' places and those first places.
     """
     order = suffix_order(symbols)
-    index = FMIndex(symbols, order)
+    index = FMIndex(symbols, order=order)
     ends = np.flatnonzero(symbols == 0)
     place = np.arange(len(symbols))
     to_end = ends[np.searchsorted(ends, place)] - place

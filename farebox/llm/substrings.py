@@ -101,9 +101,9 @@ def _list_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 def _cut_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The text of each listed run; null for one whose words stand earlier in the batch."""
     for batch in batches:
-        doc_ids, parts, pieces = batch.column(0).to_numpy(), [], []
+        doc_ids, parts, pieces = batch.column(0).fill_null(0).to_numpy(), [], []
         lists = batch.column(2)
-        ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
         listed = lists.flatten()
         run_start, run_count = (listed.field(i).to_numpy() for i in (0, 1))
         for block in ta.blocks(batch.column(1)):
@@ -184,6 +184,10 @@ def _search(held: list[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
         if len(own) else [pa.array([], f.type) for f in _SPAN], schema=_SPAN)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 def repeated_spans(docs: DataFrame, size: int = 20, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Spans of words (from ``start`` to before ``stop``) covered by windows that also start earlier.
 
@@ -194,14 +198,14 @@ def repeated_spans(docs: DataFrame, size: int = 20, shard_bytes: int = SHARD_BYT
     document, in which equal places are not earlier than each other; other
     columns are ignored.  An index holds about ``shard_bytes`` of text.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where(
-        "doc_id IS NOT NULL AND text IS NOT NULL")
-    runs = texts.mapInArrow(lambda batches: _list_runs(batches, size),
+    texts = _texts(docs)
+    runs = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(lambda batches: _list_runs(batches, size),
                             "key bigint, known boolean, doc_id bigint, start int, n int")
     again = (runs.withColumn("places", F.count("*").over(Window.partitionBy("key")))
              .where("known OR places > 1")
              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("runs")))
-    stretches = texts.join(again, "doc_id").mapInArrow(
+    # A left join like that of remove_spans, so that Spark shuffles the texts once for both.
+    stretches = texts.join(again, "doc_id", "left").mapInArrow(
         lambda batches: _cut_stretches(batches, size), "key bigint, doc_id bigint, start int, n int, words binary")
     spans = (stretches.repartition("key").sortWithinPartitions("key", "doc_id", "start")
              .mapInArrow(lambda batches: _search_shards(batches, size, shard_bytes), "doc_id bigint, start int, stop int"))
@@ -247,8 +251,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, with_text: bool = True) -> D
                     [pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
 
     types = {"kept_sha256": "string", "kept_text": "string"}
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return (_texts(docs).join(spans, "doc_id", "left")
             .mapInArrow(remove, ", ".join(f"{n} {types.get(n, 'bigint')}" for n in names)))
 
 

@@ -31,7 +31,7 @@ def plain(text, items, size):
 def test_matches_plain_windows(spark):
     draw = random.Random(5)
     text = lambda n: " ".join(draw.choice(["a", "B", "é", "d1", "e"]) for _ in range(n))
-    items = [(str(i), text(draw.choice([2, 5, 9]))) for i in range(30)] + [("30", None), ("31", "?"), ("3", "b b b b b b")]
+    items = [(str(i), text(draw.choice([2, 5, 9]))) for i in range(30)] + [("30", None), ("33", "zz only here zz zz"), ("31", "?"), ("3", "b b b b b b")]
     docs = [(i, text(draw.randrange(60))) for i in range(80)] + [(90, None), (91, ""), (92, "zz a, b."), (93, "x " * 3000)]
     found = decontamination.find_contamination(
         spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, item_id string").coalesce(2),
@@ -56,8 +56,8 @@ def test_index_finds_and_locates_every_place():
     draw = np.random.default_rng(1)
     text = draw.integers(0, 5, 3000)
     text[-1] = 0
-    index = fm_index.FMIndex(text)
-    patterns = draw.integers(1, 5, (50, 3))
+    index = fm_index.FMIndex(text, 8)
+    patterns = draw.integers(1, 8, (90, 3))
     low, high = index.search(patterns)
     for pattern, a, b in zip(patterns, low, high):
         places = [i for i in range(len(text) - 2) if (text[i:i + 3] == pattern).all()]
