@@ -1,10 +1,9 @@
 """Drop lines that recur across documents, with their variable fields ignored.
 
 Lines are parsed like log messages, by a tree of fixed depth: first by their
-number of words, then by their leading words, then by what follows.  Words
-that hold digits, @ or a slash (numbers, dates, ids, addresses) stand for any
-such word everywhere in the tree; below the leading words, one more stretch of
-up to a quarter of a long line may hold anything.  A node of the tree that
+number of words, then by their leading words, then by what follows.  Any number
+stands for every other one; below the leading words, one stretch of up to a
+quarter of a long line may hold anything (a name, an address).  A node of the tree that
 lines of many documents reach is a recurring template.
 """
 
@@ -19,18 +18,23 @@ from farebox.llm.tables import saved
 MANY_DOCUMENTS = 10
 #: Words that lead into the tree, stretches below them, and words of a line that may have a free stretch.
 LEADING, STRETCHES, LONG_LINE = 2, 4, 12
-_VARIABLE = r"(?<!\S)[^\s\d@/]*+[\d@/]\S*+"
 
 
-def _nodes(words: Column) -> Column:
-    """Hashes of the tree's nodes that a line (an array of words) reaches."""
+def _stretches(words: Column) -> Column:
+    """Number of words of a line (0: blank), then hashes of its leading words and the stretches below."""
     n = F.size(words)
-    whole = F.xxhash64(n, words)
-    reach = F.ceil((n - LEADING) / STRETCHES).cast("int")
-    free = [F.xxhash64(n, F.lit(i), F.slice(words, 1, LEADING + i * reach),
-                       F.slice(words, LEADING + 1 + (i + 1) * reach, n)) for i in range(STRETCHES)]
-    return (F.when(F.element_at(words, 1) == "", F.array().cast("array<bigint>"))
-            .when(n >= LONG_LINE, F.array(whole, *free)).otherwise(F.array(whole)))
+    reach = F.greatest(F.ceil((n - LEADING) / STRETCHES), F.lit(1)).cast("int")
+    below = [F.xxhash64(F.slice(words, LEADING + 1 + i * reach, reach)) for i in range(STRETCHES)]
+    blank = (n == 1) & (F.element_at(words, 1) == "")
+    return F.array(F.when(blank, 0).otherwise(n).cast("bigint"), F.xxhash64(F.slice(words, 1, LEADING)), *below)
+
+
+def _nodes(hashes: Column) -> Column:
+    """The tree's nodes that a line reaches: its whole template, and those with one free stretch."""
+    part = [F.get(hashes, F.lit(i)) for i in range(2 + STRETCHES)]
+    free = [F.xxhash64(*part[:2 + i], F.lit("*"), *part[3 + i:]) for i in range(STRETCHES)]
+    return (F.when(part[0] == 0, F.array().cast("array<bigint>"))
+            .when(part[0] >= LONG_LINE, F.array(F.xxhash64(*part), *free)).otherwise(F.array(F.xxhash64(*part))))
 
 
 def drop_recurring_lines(docs: DataFrame, many: int = MANY_DOCUMENTS) -> DataFrame:
@@ -47,9 +51,9 @@ def drop_recurring_lines(docs: DataFrame, many: int = MANY_DOCUMENTS) -> DataFra
     """
     parsed = saved(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"),
-        F.transform(F.transform(F.split(F.regexp_replace("text", _VARIABLE, "<*>"), "\n", -1),
-                                lambda line: F.split(F.trim(F.translate(line, "\t\r", "  ")), " +")),
-                    _nodes).alias("lines")), "lines")
+        F.transform(F.transform(F.transform(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n", -1),
+                                            lambda line: F.split(F.trim(line), " ")), _stretches), _nodes).alias("lines")),
+                   "lines")
     recurring = (parsed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("node"))
                  .groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= many))
     reached = (parsed.select("doc_id", F.posexplode("lines").alias("line", "nodes"))
