@@ -110,7 +110,9 @@ def _touched_totals(merged: MergedTable, part: DataFrame, keys: list[str]) -> Da
     if earliest is None:
         return merged.read(part.sparkSession).limit(0)
     recent = merged.read(part.sparkSession).where(F.col("window_start") >= F.lit(earliest))
-    return recent.join(part.select(*keys), keys, "left_semi")
+    touched = part.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    # Null-safe, so that windows without a vendor are published too.
+    return recent.join(touched, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
 
 
 # --------------------------------------------------------------------------
@@ -321,7 +323,9 @@ def route_by_amount(spark: SparkSession, tables_dir: str, threshold: float = 40.
         batch.unpersist()
 
     run_stream(K.decode_rides(rp.stream()), rp.checkpoint, handle)
-    return routed.read(spark).select("target_topic", "source_partition", "source_offset",
+    schema = ("source_partition int, source_offset bigint, key binary, value binary, "
+              "target_topic string")
+    return routed.read(spark, schema).select("target_topic", "source_partition", "source_offset",
                                      "key", "value")
 
 

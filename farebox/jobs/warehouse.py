@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions import columns as C
 from farebox.operators import layout
 from farebox.operators import quality as Q
 from farebox.plans import models as M
@@ -84,7 +85,9 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarterly_revenue_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly revenue against the year before (a view over the fact)."""
-    return M.quarterly_revenue_yoy(build_fact(spark, tables_dir))
+    # A range on the raw column reaches the trip files, which a year computed from it doesn't.
+    fact = build_fact(spark, tables_dir).where(C.month_range("pickup_datetime", "2019-01", "2020-12"))
+    return M.quarterly_revenue_yoy(fact, years=(2019, 2020))
 
 
 def fare_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

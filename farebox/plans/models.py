@@ -220,7 +220,7 @@ def quarterly_revenue_yoy(fact: DataFrame, years=(2019, 2020)) -> DataFrame:
         F.col("revenue").cast("double").alias("current_quarter_revenue"),
         F.col("previous_revenue").cast("double").alias("previous_quarter_revenue"),
         growth.cast("double").alias("revenue_growth"),
-        F.try_divide(growth * 100, F.col("previous_revenue")).cast("double")
+        F.try_divide(growth.cast("double") * 100, F.col("previous_revenue").cast("double"))
         .alias("yoy_growth_percentage"),
     ).orderBy("pickup_year", "pickup_quarter", "service_type")
 
@@ -273,7 +273,7 @@ def travel_time_p90(fhv_fact: DataFrame, year: int = 2019, month: int = 11,
     pickup zone name; ids sharing a name stay apart.
     """
     trips = (fhv_fact
-             .where((F.col("pickup_year") == year) & (F.col("pickup_month") == month)
+             .where(C.month_range("pickup_datetime", f"{year:04d}-{month:02d}")
                     & F.col("pickup_zone").isin(list(pickup_zones))
                     & (F.col("pickup_zone") != F.col("dropoff_zone")))
              .withColumn("trip_duration", C.trip_seconds("pickup_datetime", "dropoff_datetime")))

@@ -128,7 +128,7 @@ SELECT c.pickup_year, c.pickup_quarter, c.service_type,
        CAST(p.revenue AS DOUBLE) AS previous_quarter_revenue,
        CAST(c.revenue - p.revenue AS DOUBLE) AS revenue_growth,
        CASE WHEN p.revenue = 0 THEN NULL
-            ELSE CAST((c.revenue - p.revenue) * 100 / p.revenue AS DOUBLE) END AS yoy_growth_percentage
+            ELSE CAST(c.revenue - p.revenue AS DOUBLE) * 100 / CAST(p.revenue AS DOUBLE) END AS yoy_growth_percentage
 FROM q c JOIN q p ON c.pickup_year = p.pickup_year + 1 AND c.pickup_quarter = p.pickup_quarter
                  AND c.service_type = p.service_type
 ORDER BY 1, 2, 3

@@ -30,9 +30,13 @@ def with_json_object(messages: DataFrame, alias: str = "doc") -> DataFrame:
     """Add the value parsed as a JSON object (a string map); null when it is not one.
 
     A string map keeps every field's text (JSON numbers in plain decimal)
-    and tells an absent key apart from a JSON null.
+    and tells an absent key apart from a JSON null.  Parsed as the only element
+    of an array, so an object followed by other text is not taken for one.
     """
-    return messages.withColumn(alias, F.from_json(value_text(), _OBJECT))
+    listed = F.from_json(F.concat(F.lit("["), value_text(), F.lit("]")), T.ArrayType(_OBJECT),
+                         {"allowSingleQuotes": "false"})
+    return messages.withColumn("_listed", listed).withColumn(
+        alias, F.when(F.size("_listed") == 1, F.get("_listed", F.lit(0)))).drop("_listed")
 
 
 def split_decoded(decoded: DataFrame, ok: Column) -> tuple[DataFrame, DataFrame]:

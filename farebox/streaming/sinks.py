@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +47,13 @@ class BatchFolders:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], f"{schema}, batch_id int")
-        return spark.read.parquet(self.path)
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException as error:
+            # A first batch cut short leaves a folder without files to take a schema from.
+            if schema is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order_col: str = "batch_id") -> DataFrame:

@@ -74,3 +74,11 @@ def test_month_and_day_ranges(spark):
     assert df.where(C.day_range("t", "2024-10-15")).count() == 2
     assert df.where(C.month_range("t", "2024-10")).count() == 3
     assert df.where(C.month_range("t", "2024-09", "2024-10")).count() == 4
+
+
+def test_only_a_whole_json_object_decodes(spark):
+    from farebox.streaming.codecs import with_json_object
+    # The broken values are made up for the test.
+    values = ['{"a": 1}', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": ', "[]", "", None]
+    rows = with_json_object(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert [r.doc for r in rows] == [{"a": "1"}] + [None] * 8
