@@ -9,6 +9,10 @@
    prefixes, and with the region's most typical row.
 3. Candidates with similar signatures are confirmed on the full sets.
 4. Confirmed links are joined to groups.
+
+A few trees first compare rows with typical ones only, which joins most of a
+large group by one link a row.  The whole forest then compares only rows that
+are not in one group yet, so large groups don't multiply candidates.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from farebox.llm.tables import components, saved
 
 #: Values of a signature; trees of the forest; values by which a tree sorts.
 N_VALUES, N_TREES, DEPTH = 128, 16, 12
+#: Trees in which rows are first compared with typical ones.
+FIRST_TREES = 4
 #: Values that rows of one region share, and neighbours each row is compared with.
 REGION_DEPTH, NEIGHBOURS = 3, 6
 #: How far below the threshold a signature's estimate may lie: over five standard deviations.
@@ -81,38 +87,46 @@ def _shared_values(keys: np.ndarray, step: int) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), keys.shape[1])
 
 
-def _region_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows to compare among sorted rows of values, tree number first."""
-    first, second = [], []
+def _near_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the sorted rows of values (tree number first) with its next neighbours in the region."""
+    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for step in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
         near = np.flatnonzero(_shared_values(keys, step) > REGION_DEPTH)
         first.append(near)
         second.append(near + step)
-    edge = np.flatnonzero(_shared_values(keys, 1) <= REGION_DEPTH) + 1 if len(keys) > 1 else np.zeros(0, np.int64)
-    for a, b in zip(np.append(0, edge).tolist(), np.append(edge, len(keys)).tolist()):
-        if b - a > NEIGHBOURS + 1:
-            agreeing = np.zeros(b - a, np.int64)
-            for column in keys[a:b].T:
-                _, classes = ta.distinct(column)
-                agreeing += np.bincount(classes)[classes]
-            typical = a + int(agreeing.argmax())
-            others = np.delete(np.arange(a, b), typical - a)
-            first.append(others)
-            second.append(np.full(len(others), typical))
-    return (np.concatenate(first), np.concatenate(second)) if first else (edge, edge)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of a run of sorted rows (tree, values, id)."""
-    kept_keys, kept_ids = np.zeros((0, DEPTH + 1), np.uint32), np.zeros(0, np.int64)
+    return np.concatenate(first), np.concatenate(second)
+
+
+def _typical_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of a large region with the row whose values most others have."""
+    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    edges = np.flatnonzero(_shared_values(keys, 1) <= REGION_DEPTH) + 1 if len(keys) > 1 else np.zeros(0, np.int64)
+    begins, ends = np.append(0, edges), np.append(edges, len(keys))
+    large = ends - begins > NEIGHBOURS + 1
+    for a, b in zip(begins[large].tolist(), ends[large].tolist()):
+        agreeing = np.zeros(b - a, np.int64)
+        for column in keys[a:b].T:
+            _, classes = ta.distinct(column)
+            agreeing += np.bincount(classes)[classes]
+        first.append(np.arange(a, b))
+        second.append(np.full(b - a, a + int(agreeing.argmax())))
+    return np.concatenate(first), np.concatenate(second)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], near: bool) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs of a run of sorted rows (tree, values, id, group), none within one group."""
+    keys, ids, groups = np.zeros((0, DEPTH + 1), np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         values = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
-        keys = np.column_stack([batch.column(0).to_numpy(), values]).astype(np.uint32)
-        keys, ids = np.concatenate([kept_keys, keys]), np.concatenate([kept_ids, batch.column(2).to_numpy()])
-        a, b = _region_pairs(keys)
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))],
-                                         names=["a", "b"])
-        kept_keys, kept_ids = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:]
+        keys = np.concatenate([keys, np.column_stack([batch.column(0).to_numpy(), values]).astype(np.uint32)])
+        ids = np.concatenate([ids, batch.column(2).to_numpy()])
+        groups = np.concatenate([groups, batch.column(3).to_numpy()])
+        pairs = [_typical_pairs(keys)] + [_near_pairs(keys)] * near
+        a, b = (np.concatenate(side) for side in zip(*pairs))
+        apart = groups[a] != groups[b]
+        a, b = ids[a[apart]], ids[b[apart]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        keys, ids, groups = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:], groups[-NEIGHBOURS:]
 
 
 def _resemble(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -149,7 +163,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 85) ->
                                     "doc_id bigint, n_shingles bigint, set_key bigint, signature binary"), "signatures")
     classes = saved(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "classes")
-    links = _confirmed_links(texts, classes, size, percent)
+    single = classes.withColumn("group", F.col("id"))
+    first = saved(_confirmed_links(texts, single, size, percent, FIRST_TREES, near=False), "first-links")
+    grouped = classes.join(components(first).withColumnRenamed("component", "group"), "id", "left").withColumn(
+        "group", F.coalesce("group", "id"))
+    links = first.union(_confirmed_links(texts, grouped, size, percent, N_TREES, near=True))
     of_class = classes.join(components(links), "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(of_class, "set_key", "left")
@@ -158,14 +176,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 85) ->
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _confirmed_links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed_links(texts: DataFrame, classes: DataFrame, size: int, percent: int, n_trees: int,
+                     near: bool) -> DataFrame:
+    """Links between rows of different groups: with typical rows and, if ``near``, with neighbours."""
     stride = N_VALUES // N_TREES
     # Each tree reads the signature from another place on, around its end.
     round_trip = F.concat("signature", "signature")
-    trees = classes.select("id", F.posexplode(F.array(*[
-        F.substring(round_trip, 4 * stride * t + 1, 4 * DEPTH) for t in range(N_TREES)])).alias("tree", "values"))
+    trees = classes.select("id", "group", F.posexplode(F.array(*[
+        F.substring(round_trip, 4 * stride * t + 1, 4 * DEPTH) for t in range(n_trees)])).alias("tree", "values"))
     pairs = (trees.repartitionByRange("tree", "values").sortWithinPartitions("tree", "values")
-             .select("tree", "values", "id").mapInArrow(_neighbours, "a bigint, b bigint").where("a <> b").distinct())
+             .select("tree", "values", "id", "group")
+             .mapInArrow(lambda batches: _neighbours(batches, near), "a bigint, b bigint").distinct())
     first = classes.select(F.col("id").alias("a"), F.col("signature").alias("signature_a"))
     second = classes.select(F.col("id").alias("b"), F.col("signature").alias("signature_b"))
     likely = saved(pairs.join(first, "a").join(second, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(
