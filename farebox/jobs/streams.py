@@ -15,6 +15,8 @@ how the stream was cut into batches or how late a message arrived.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -388,46 +390,66 @@ def read_topic_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "key string, value string").drop("batch_id")
 
 
+#: Ride and pickup messages as kept for later batches.
+MATCHABLE = ("side string, key string, time timestamp, VendorID string, PULocationID bigint, "
+             "trip_time timestamp_ntz")
+
+
+def _near_pairs(rides: DataFrame, pickups: DataFrame, within: int, max_payload_seconds: int) -> DataFrame:
+    """Rides and pickups of one key, at most ``within`` seconds of record time apart.
+
+    Both are dealt by key and time bucket, a pickup also to the buckets beside
+    its own, so a busy location is spread over its buckets.
+    """
+    bucket = F.floor(F.unix_seconds("time") / within)
+    left = rides.select("key", "VendorID", bucket.alias("bucket"), F.col("time").alias("r_time"),
+                        F.col("trip_time").alias("lastDropoffTime"))
+    right = pickups.select("key", "PULocationID", F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("bucket"),
+                           F.col("time").alias("p_time"), F.col("trip_time").alias("pickupTime"))
+    return (left.join(right, ["key", "bucket"])
+            .where(F.abs(F.unix_micros("r_time") - F.unix_micros("p_time")) <= within * 1_000_000)
+            .where(F.abs(F.timestamp_diff("SECOND", "lastDropoffTime", "pickupTime")) < max_payload_seconds))
+
+
 def dropoff_pickup_matches(spark: SparkSession, tables_dir: str,
-                           within: str = "20 minutes", grace: str = "5 minutes",
+                           within: int = 20 * 60, grace: int = 5 * 60,
                            max_payload_seconds: int = 660) -> DataFrame:
     """Ride dropoffs joined to pickups at the same location within 20 minutes.
 
-    A stream-stream inner join on the location key and record times at most
-    ``within`` apart; each side keeps state until the other side's
-    watermark (``grace`` behind its newest record) passes.  Pairs whose
-    payload times are under 11 whole minutes apart are published as JSON.
+    Every batch is matched with itself and with the messages kept from earlier
+    batches, of which only those near its record times are read.  So every pair
+    is found however late a message arrives.  ``final_at`` in the pairs table
+    says when a ride has all pairs of messages at most ``grace`` seconds late.
+    Pairs whose payload times are under 11 whole minutes apart are published
+    as JSON.
     """
     rp = Replay(spark, tables_dir, "dropoff_pickup_matches", ["rides", "pickup_locations"])
-    rides = (K.decode_rides(rp.stream("rides"))
-             .where(F.col("ok") & F.col("key_text").isNotNull())
-             .select(F.col("key_text").alias("r_key"), F.col("timestamp").alias("r_time"),
-                     F.col("VendorID").alias("r_vendor"),
-                     F.col("tpep_dropoff_datetime").alias("r_dropoff"))
-             .withWatermark("r_time", grace))
-    pickups = (K.decode_pickups(rp.stream("pickup_locations"))
-               .where(F.col("ok") & F.col("key_text").isNotNull())
-               .select(F.col("key_text").alias("p_key"), F.col("timestamp").alias("p_time"),
-                       F.col("PULocationID").alias("p_location"),
-                       F.col("tpep_pickup_datetime").alias("p_pickup"))
-               .withWatermark("p_time", grace))
-    cond = (F.col("r_key") == F.col("p_key")) & \
-        (F.col("p_time") >= F.col("r_time") - F.expr(f"INTERVAL {within}")) & \
-        (F.col("p_time") <= F.col("r_time") + F.expr(f"INTERVAL {within}"))
-    pairs = (rides.join(pickups, cond, "inner")
-             .where(F.abs(F.timestamp_diff("SECOND", F.col("r_dropoff"), F.col("p_pickup")))
-                    < max_payload_seconds)
-             .select(F.col("r_key").alias("key"), F.col("r_vendor").alias("VendorID"),
-                     F.col("p_location").alias("PULocationID"),
-                     F.col("p_pickup").alias("pickupTime"),
-                     F.col("r_dropoff").alias("lastDropoffTime")))
-    table = rp.table("pairs")
-    topic = rp.table("vendor_info")
+    rides = K.decode_rides(rp.stream("rides")).where("ok AND key_text IS NOT NULL").select(
+        F.lit("ride").alias("side"), F.col("key_text").alias("key"), F.col("timestamp").alias("time"), "VendorID",
+        F.lit(None).cast("bigint").alias("PULocationID"), F.col("tpep_dropoff_datetime").alias("trip_time"))
+    pickups = K.decode_pickups(rp.stream("pickup_locations")).where("ok AND key_text IS NOT NULL").select(
+        F.lit("pickup").alias("side"), F.col("key_text").alias("key"), F.col("timestamp").alias("time"),
+        F.lit(None).cast("string").alias("VendorID"), F.col("PULocationID").cast("bigint"),
+        F.col("tpep_pickup_datetime").alias("trip_time"))
+    kept, table, topic = rp.table("kept"), rp.table("pairs"), rp.table("vendor_info")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        table.write(batch, batch_id)
-        topic.write(batch.select(
+        session = batch.sparkSession
+        kept.write(batch, batch_id)
+        every = kept.read(session, MATCHABLE)
+        new = every.where(F.col("batch_id") == batch_id)
+        span = new.agg(F.min("time").alias("low"), F.max("time").alias("high")).first()
+        reach = dt.timedelta(seconds=within)
+        earlier = every.where(F.col("batch_id") < batch_id).where(
+            F.col("time").between(span.low - reach, span.high + reach) if span.low else F.lit(False))
+        ride, pickup = F.col("side") == "ride", F.col("side") == "pickup"
+        pairs = _near_pairs(new.where(ride), new.unionByName(earlier).where(pickup), within, max_payload_seconds).unionByName(
+            _near_pairs(earlier.where(ride), new.where(pickup), within, max_payload_seconds))
+        table.write(pairs.select(
+            "key", "VendorID", "PULocationID", "pickupTime", "lastDropoffTime",
+            F.timestamp_add("SECOND", F.lit(within + grace), "r_time").alias("final_at")), batch_id)
+        written = session.read.parquet(f"{table.path}/batch_id={batch_id}")
+        topic.write(written.select(
             F.lit("vendor_info").alias("topic"), F.col("key"),
             K.json_value({"VendorID": F.col("VendorID"),
                           "PULocationID": F.col("PULocationID"),
@@ -435,12 +457,11 @@ def dropoff_pickup_matches(spark: SparkSession, tables_dir: str,
                           "lastDropoffTime": F.date_format("lastDropoffTime",
                                                            "yyyy-MM-dd HH:mm:ss")})
             .alias("value")), batch_id)
-        batch.unpersist()
 
-    run_stream(pairs, rp.checkpoint, handle)
+    run_stream(rides.unionByName(pickups), rp.checkpoint, handle)
     return table.read(spark, "key string, VendorID string, PULocationID bigint, "
-                             "pickupTime timestamp_ntz, lastDropoffTime timestamp_ntz"
-                      ).drop("batch_id")
+                             "pickupTime timestamp_ntz, lastDropoffTime timestamp_ntz, "
+                             "final_at timestamp").drop("batch_id", "final_at")
 
 
 # --------------------------------------------------------------------------

@@ -6,102 +6,42 @@ of the group in one task, so a group holding a third of all rows would
 hold a third of the data in one task.  :func:`max_before` and
 :func:`count_before` compute the same values as a two-level prefix:
 
-1. the rows are range-partitioned on (group, order) and sorted within each
-   range, so every task holds one contiguous, bounded slice of the order;
-2. one Arrow-batched pass per range computes the running maximum (or count) inside
-   the range (no further shuffle);
+1. the rows are cut into ranges of (group, order), each a contiguous, bounded
+   slice of the order;
+2. a window per range and group computes the running maximum (or count) inside
+   the range;
 3. the per-range maxima (or counts), one row per (range, group), get a prefix
    maximum (or sum) over the ranges before them - at most ranges x groups rows,
    broadcast after a size check;
 4. each row combines its in-range and before-range values.
 
-The ranged rows are checkpointed between (2) and (3) so the range ids stay
+The ranged rows are checkpointed after (1) so the range ids stay
 fixed when a lost executor forces a recomputation.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.operators.relational import broadcast_if_small
 from farebox.session import checkpoint_root
 
-_NONE = np.iinfo(np.int64).min
-
-#: Inputs up to this many rows are small enough to sort in one task; callers
-#: use a plain window for them and the ranged prefix only beyond.
-ONE_TASK_ROWS = 1_000_000
-
-
-def fits_one_task(df: DataFrame, max_rows: int = ONE_TASK_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a bounded ``limit`` count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _in_range_before(group: str, value: str | None, out: str):
-    """A mapInPandas function: per row, the max of ``value`` (or, when ``value``
-    is None, the number of rows) over earlier rows of its group.
-
-    Rows arrive sorted by (group, order) within the partition; the running
-    aggregate of each group is carried across Arrow batches.
-    """
-    counting = value is None
-    empty = 0 if counting else _NONE
-
-    def run(batches):
-        carried: dict = {}
-        for pdf in batches:
-            if counting:
-                values = np.ones(len(pdf), dtype=np.int64)
-            else:
-                values = pdf[value].astype("Int64").fillna(_NONE).to_numpy(dtype=np.int64)
-            before = np.full(len(pdf), empty, dtype=np.int64)
-            groups = pdf[group].to_numpy()
-            start = 0
-            while start < len(pdf):
-                g = groups[start]
-                stop = start + 1
-                while stop < len(pdf) and groups[stop] == g:
-                    stop += 1
-                prior = carried.get(g, empty)
-                if counting:
-                    seg = np.cumsum(values[start:stop]) + prior
-                    before[start] = prior
-                    before[start + 1:stop] = seg[:-1]
-                    carried[g] = int(seg[-1])
-                else:
-                    seg = np.maximum.accumulate(values[start:stop])
-                    before[start] = prior
-                    before[start + 1:stop] = np.maximum(seg[:-1], prior)
-                    carried[g] = max(prior, int(seg[-1]))
-                start = stop
-            result = pd.Series(before, dtype="Int64")
-            if not counting:
-                result[before == _NONE] = pd.NA
-            yield pdf.assign(**{out: result})
-    return run
-
 
 def _before(df: DataFrame, group: str, order: list[str], value: str | None,
             out: str, ranges: int | None) -> DataFrame:
     n = ranges or max(df.rdd.getNumPartitions(), 1)
     checkpoint_root(df.sparkSession)
     keys = [group, *order]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_range", F.spark_partition_id()))
-    local = ranged.mapInPandas(
-        _in_range_before(group, value, "_in_range"),
-        T.StructType(ranged.schema.fields + [T.StructField("_in_range", T.LongType(), True)]),
-    ).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    ahead = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_range = F.count(F.lit(1)) if value is None else F.max(value)
+    local = ranged.withColumn("_in_range", in_range.over(ahead))
     if value is None:
-        per_range = local.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_range_agg"))
+        per_range = ranged.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_range_agg"))
         combine = F.sum
     else:
-        per_range = local.groupBy("_range", group).agg(F.max(value).alias("_range_agg"))
+        per_range = ranged.groupBy("_range", group).agg(F.max(value).alias("_range_agg"))
         combine = F.max
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior = broadcast_if_small(per_range.select(

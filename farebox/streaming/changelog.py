@@ -4,10 +4,10 @@ A streaming aggregate emits at most one update per key per micro-batch;
 a changelog needs the new count after *each* record.  Each micro-batch is
 numbered as a batch: a row's count is its key's total before the batch,
 plus the rows of its key ahead of it in the batch - in (time, partition,
-offset) order - plus one.  For a batch larger than one task should sort,
-the in-batch position comes from :func:`farebox.operators.prefix.count_before`,
-so a key holding most of the batch is still spread over many tasks (a first
-run over a long topic puts the whole history into one batch).
+offset) order - plus one.  The in-batch position comes from
+:func:`farebox.operators.prefix.count_before`, so a key holding most of the
+batch is spread over many tasks (a first run over a long topic puts the
+whole history into one batch).
 
 :class:`Changelog` is the stream sink: it writes each batch's rows and its
 per-key counts into folders named by batch id, so a replayed batch reads
@@ -17,10 +17,10 @@ the running totals as summed per-batch counts with periodic snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.prefix import count_before, fits_one_task
+from farebox.operators.prefix import count_before
 from farebox.operators.relational import broadcast_if_small
 from farebox.streaming.sinks import BatchFolders, MergedTable, sum_by_key
 
@@ -37,12 +37,7 @@ def number_batch(messages: DataFrame, prior: DataFrame | None = None,
     rows = messages.select(F.col(key_col).cast("string").alias("key"),
                            F.unix_micros(time_col).alias("_ts"), "partition", "offset")
     order = ["_ts", "partition", "offset"]
-    if ranges is None and fits_one_task(rows):
-        # a batch this small has no key too large for one task
-        w = Window.partitionBy("key").orderBy(*order)
-        numbered = rows.withColumn("_before", F.row_number().over(w) - 1)
-    else:
-        numbered = count_before(rows, "key", order, out="_before", ranges=ranges)
+    numbered = count_before(rows, "key", order, out="_before", ranges=ranges)
     running = F.col("_before") + 1
     if prior is not None:
         seen = broadcast_if_small(prior.select(F.col("key").alias("_k"), "seen"))

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.prefix import fits_one_task
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -96,22 +95,6 @@ def _local_sessions(keys: list[str], gap: int, count_col: str):
     return run
 
 
-def _sorted_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
-                     count_col: str) -> DataFrame:
-    """Gap sessions by a window per key: each key's rows sorted in one task."""
-    gap = gap_seconds * 1_000_000
-    w = Window.partitionBy(*keys).orderBy(F.col(ts))
-    prev = F.lag(F.col(ts)).over(w)
-    starts = df.withColumn("_new", F.when(prev.isNull() | (_micros_between(prev, F.col(ts)) > gap),
-                                          1).otherwise(0))
-    numbered = starts.withColumn("_sid", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (numbered.groupBy(*keys, "_sid")
-            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_last"),
-                 F.count(F.lit(1)).alias(count_col))
-            .drop("_sid"))
-
-
 def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
              count_col: str = "count", ranges: int | None = None) -> DataFrame:
     """Gap sessions per key: a new session starts where the gap to the previous
@@ -121,17 +104,13 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
     event) and the event count.  A row without a time is a session of its
     own.
 
-    An input of at most ``ONE_TASK_ROWS`` rows is sessionized with a plain
-    window per key.  A larger one is range-partitioned on (keys, time) - a
+    Rows are range-partitioned on (keys, time) - a
     key holding most of the rows is spread over many ranges - and each range
     yields its partial sessions in one Arrow-batched pass;
     :func:`merge_sessions` then joins partial sessions that meet across range
     edges, and per key sees at most its real sessions plus the number of
-    ranges.  ``ranges`` (given: always the ranged path) defaults to the
-    number of input partitions.
+    ranges.  ``ranges`` defaults to the number of input partitions.
     """
-    if ranges is None and fits_one_task(df):
-        return _sorted_sessions(df, keys, ts, gap_seconds, count_col)
     gap = gap_seconds * 1_000_000
     n = ranges or max(df.rdd.getNumPartitions(), 1)
     ts_type = df.schema[ts].dataType

@@ -234,6 +234,28 @@ def test_join_matches_on_payload_minutes_and_record_window(spark, monkeypatch):
     assert [(r["key"], r["pickupTime"]) for r in out] == [("42", dt.datetime(2020, 6, 30, 10, 10, 59))]
 
 
+def test_join_finds_pairs_of_late_messages(spark, monkeypatch):
+    """Made-up messages: the second run brings a ride and a pickup from before the first run's."""
+    def ride(minute):
+        return ("42", json.dumps({"VendorID": str(minute), "tpep_dropoff_datetime": "2020-06-30 10:00:00"}), 0, minute,
+                BASE + dt.timedelta(minutes=minute))
+
+    def pickup(minute):
+        return ("42", json.dumps({"PULocationID": 42, "tpep_pickup_datetime": f"2020-06-30 10:00:{minute:02d}"}), 0, minute,
+                BASE + dt.timedelta(minutes=minute))
+
+    rp = _pairs(spark, [ride(20), ride(59)], [pickup(39), pickup(58)])
+    monkeypatch.setattr(S, "Replay", lambda *a, **k: rp)
+
+    def found():
+        return sorted((int(r.VendorID), r.pickupTime.second) for r in S.dropoff_pickup_matches(spark, data_dir()).collect())
+
+    assert found() == [(20, 39), (59, 39), (59, 58)]
+    TP.publish(messages(spark, [ride(1)], "rides").unionByName(
+        messages(spark, [pickup(0), pickup(21)], "pickup_locations")), rp.topic_dir)
+    assert found() == [(1, 0), (1, 21), (20, 0), (20, 21), (20, 39), (59, 39), (59, 58)]
+
+
 def test_landing_is_exactly_once_across_runs(spark):
     msgs = S.read_table(spark, data_dir(), "broker_messages")
     rp = S.Replay.__new__(S.Replay)
