@@ -3,11 +3,11 @@
 1. Every document gets the MinHash signature of its shingles.  Documents with
    equal sets form one class, which one of them stands for from here on.
 2. An LSH forest finds candidates: each tree sorts the signatures by another
-   order of their values, so similar ones stand side by side.  A region is a
-   run of rows with a common prefix.  In a small region all rows are compared;
-   in a large one, each with its nearest neighbours, which share the longest
-   prefixes, and with the region's most typical row.
-3. Candidates with similar signatures are confirmed on the full sets.
+   order of their values, so similar ones stand side by side, and compares each
+   with its neighbours, which share the longest prefixes with it.  How deep a
+   prefix they share adapts to how crowded the region is.  In a large region
+   each row is compared with the most typical one, too.
+3. Pairs with similar signatures are confirmed on the full sets.
 4. Confirmed links are joined to groups.
 
 A few trees first compare rows with typical ones only, which joins most of a
@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from farebox.llm import textarrays as ta
 from farebox.llm.tables import components, saved
 
-#: Values of a signature; trees of the forest; values by which a tree sorts.
-N_VALUES, N_TREES, DEPTH = 128, 16, 12
+#: Values of a signature, one byte each, and trees of the forest.
+N_VALUES, N_TREES = 128, 16
 #: Trees in which rows are first compared with typical ones.
 FIRST_TREES = 4
-#: Values that rows of one region share, and neighbours each row is compared with.
-REGION_DEPTH, NEIGHBOURS = 3, 6
-#: How far below the threshold a signature's estimate may lie: over five standard deviations.
-MARGIN = 0.17
+#: Leading values that rows of one region share, and neighbours each row is compared with.
+REGION_DEPTH, NEIGHBOURS = 4, 6
+#: How many standard deviations below the threshold the share of equal values may lie.
+DEVIATIONS = 4.5
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FLIPS = _RANDOM.integers(0, 2**63, N_VALUES, dtype=np.uint64)
@@ -68,71 +68,56 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             every, begins = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
-            values = np.zeros((len(sets), N_VALUES), ">u4")
+            values = np.zeros((len(sets), N_VALUES), np.uint8)
             keys = np.zeros(len(sets), np.uint64)
             if len(full):
                 keys[full] = np.add.reduceat(ta.mixed(every), begins)
                 for k in range(N_VALUES):
                     least = np.minimum.reduceat((every ^ _FLIPS[k]) * _FACTORS[k], begins)
-                    values[full, k] = least >> np.uint64(32)
-            raw, width = values.tobytes(), 4 * N_VALUES
+                    values[full, k] = ta.mixed(least) >> np.uint64(56)
+            raw = values.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(block.first, len(sets)), pa.array(sizes), pa.array(keys.view(np.int64)),
-                 pa.array([raw[i:i + width] for i in range(0, len(raw), width)], pa.binary())], schema=_SIGNATURE)
+                 pa.array([raw[i:i + N_VALUES] for i in range(0, len(raw), N_VALUES)], pa.binary())], schema=_SIGNATURE)
 
 
-def _shared_values(keys: np.ndarray, step: int) -> np.ndarray:
-    """Length of the common prefix of each row and the one ``step`` rows on."""
-    differ = keys[step:] != keys[:-step]
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), keys.shape[1])
+def _near_pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each of ``n`` sorted rows with its next neighbours."""
+    steps = [np.arange(max(0, n - step)) for step in range(1, NEIGHBOURS + 1)]
+    return np.concatenate(steps), np.concatenate([first + step for step, first in enumerate(steps, 1)])
 
 
-def _near_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each of the sorted rows of values (tree number first) with its next neighbours in the region."""
-    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for step in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
-        near = np.flatnonzero(_shared_values(keys, step) > REGION_DEPTH)
-        first.append(near)
-        second.append(near + step)
-    return np.concatenate(first), np.concatenate(second)
-
-
-def _typical_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _typical_pairs(trees: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row of a large region with the row whose values most others have."""
     first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    edges = np.flatnonzero(_shared_values(keys, 1) <= REGION_DEPTH) + 1 if len(keys) > 1 else np.zeros(0, np.int64)
-    begins, ends = np.append(0, edges), np.append(edges, len(keys))
+    new = (trees[1:] != trees[:-1]) | (values[1:, :REGION_DEPTH] != values[:-1, :REGION_DEPTH]).any(axis=1)
+    begins = np.append(0, np.flatnonzero(new) + 1)
+    ends = np.append(begins[1:], len(values))
     large = ends - begins > NEIGHBOURS + 1
     for a, b in zip(begins[large].tolist(), ends[large].tolist()):
-        agreeing = np.zeros(b - a, np.int64)
-        for column in keys[a:b].T:
-            _, classes = ta.distinct(column)
-            agreeing += np.bincount(classes)[classes]
+        agreeing = sum(np.bincount(column, minlength=256)[column] for column in values[a:b].T)
         first.append(np.arange(a, b))
         second.append(np.full(b - a, a + int(agreeing.argmax())))
     return np.concatenate(first), np.concatenate(second)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], near: bool) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of a run of sorted rows (tree, values, id, group), none within one group."""
-    keys, ids, groups = np.zeros((0, DEPTH + 1), np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _candidates(batches: Iterator[pa.RecordBatch], least: float, near: bool) -> Iterator[pa.RecordBatch]:
+    """Similar pairs of different groups in a run of sorted rows (tree, values, id, group)."""
+    trees, values = np.zeros(0, np.int32), np.zeros((0, N_VALUES), np.uint8)
+    ids, groups = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        values = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
-        keys = np.concatenate([keys, np.column_stack([batch.column(0).to_numpy(), values]).astype(np.uint32)])
+        trees = np.concatenate([trees, batch.column(0).to_numpy()])
+        values = np.concatenate([values, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, N_VALUES)])
         ids = np.concatenate([ids, batch.column(2).to_numpy()])
         groups = np.concatenate([groups, batch.column(3).to_numpy()])
-        pairs = [_typical_pairs(keys)] + [_near_pairs(keys)] * near
+        pairs = [_typical_pairs(trees, values)] + [_near_pairs(len(ids))] * near
         a, b = (np.concatenate(side) for side in zip(*pairs))
-        apart = groups[a] != groups[b]
-        a, b = ids[a[apart]], ids[b[apart]]
+        apart = (groups[a] != groups[b]) & (trees[a] == trees[b])
+        a, b = a[apart], b[apart]
+        similar = (values[a] == values[b]).mean(axis=1) >= least
+        a, b = ids[a[similar]], ids[b[similar]]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-        keys, ids, groups = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:], groups[-NEIGHBOURS:]
-
-
-def _resemble(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, N_VALUES) for i in (2, 3))
-        yield batch.filter(pa.array((a == b).mean(axis=1) >= least)).select([0, 1])
+        trees, values, ids, groups = (rows[-NEIGHBOURS:] for rows in (trees, values, ids, groups))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -179,18 +164,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 85) ->
 def _confirmed_links(texts: DataFrame, classes: DataFrame, size: int, percent: int, n_trees: int,
                      near: bool) -> DataFrame:
     """Links between rows of different groups: with typical rows and, if ``near``, with neighbours."""
-    stride = N_VALUES // N_TREES
     # Each tree reads the signature from another place on, around its end.
-    round_trip = F.concat("signature", "signature")
+    begins = range(0, N_VALUES, N_VALUES // N_TREES)[:n_trees]
     trees = classes.select("id", "group", F.posexplode(F.array(*[
-        F.substring(round_trip, 4 * stride * t + 1, 4 * DEPTH) for t in range(n_trees)])).alias("tree", "values"))
-    pairs = (trees.repartitionByRange("tree", "values").sortWithinPartitions("tree", "values")
-             .select("tree", "values", "id", "group")
-             .mapInArrow(lambda batches: _neighbours(batches, near), "a bigint, b bigint").distinct())
-    first = classes.select(F.col("id").alias("a"), F.col("signature").alias("signature_a"))
-    second = classes.select(F.col("id").alias("b"), F.col("signature").alias("signature_b"))
-    likely = saved(pairs.join(first, "a").join(second, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(
-        lambda batches: _resemble(batches, percent / 100 - MARGIN), "a bigint, b bigint"), "candidates")
+        F.concat(F.substring("signature", begin + 1, N_VALUES), F.substring("signature", 1, begin)) for begin in begins
+    ])).alias("tree", "values"))
+    share = percent / 100
+    least = share - DEVIATIONS * (share * (1 - share) / N_VALUES) ** 0.5
+    likely = saved(trees.repartitionByRange("tree", "values").sortWithinPartitions("tree", "values")
+                   .select("tree", "values", "id", "group")
+                   .mapInArrow(lambda batches: _candidates(batches, least, near), "a bigint, b bigint").distinct(),
+                   "candidates")
     of_a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     of_b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return likely.join(of_a, "a").join(of_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
