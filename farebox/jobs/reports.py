@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators import layout
+from farebox.plans import prices
 from farebox.plans import reports as P
 from farebox.session import work_dir
 from farebox.sources import feeds
@@ -117,6 +118,11 @@ def average_price_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy(F.col("avg_price").desc_nulls_last(), F.col("brand").asc_nulls_last()))
 
 
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price of every product in the catalog pages, with the time it was valid."""
+    return prices.product_price_history(read_table(spark, tables_dir, "product_feeds"))
+
+
 def apply_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user's Python function applied to yellow trip columns.
 

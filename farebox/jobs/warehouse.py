@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from farebox.functions import columns as C
 from farebox.operators import layout
 from farebox.operators import quality as Q
+from farebox.operators import relational as R
+from farebox.plans import demand
 from farebox.plans import models as M
 from farebox.session import work_dir
 from farebox.sources.tables import read_table
@@ -106,6 +108,22 @@ def travel_time_p90(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.travel_time_p90(fact)
 
 
+def service_share_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips per pickup zone and service, cabs and for-hire vehicles, with each service's share."""
+    zones = dim_zones(spark, tables_dir)
+    cabs = build_fact(spark, tables_dir)
+    named = {"pickup": ("PULocationID", {"zone": "pickup_zone"}), "dropoff": ("DOLocationID", {})}
+    return demand.service_share_by_zone({
+        "Green": cabs.where("service_type = 'Green'"), "Yellow": cabs.where("service_type = 'Yellow'"),
+        "FHV": M.fhv_trips_fact(stage_fhv(spark, tables_dir), zones),
+        "HVFHV": R.join_roles(_raw(spark, tables_dir, "hvfhv_trips"), zones.where("borough <> 'Unknown'"), "locationid", named)})
+
+
+def zone_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cab pickups and dropoffs per zone, weekday and hour in 2019-10."""
+    return demand.zone_week_profile(build_fact(spark, tables_dir), _raw(spark, tables_dir, "taxi_zones"))
+
+
 # --------------------------------------------------------------------------
 # data tests and the full build
 # --------------------------------------------------------------------------

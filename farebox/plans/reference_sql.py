@@ -521,3 +521,63 @@ GROUP BY 1, 2
 
 ALL["month_over_month_zone_revenue"] = MONTH_OVER_MONTH_ZONE_REVENUE
 ALL["partial_record_share"] = PARTIAL_RECORD_SHARE
+
+SERVICE_SHARE_BY_ZONE = f"""
+WITH z AS (SELECT * FROM taxi_zones WHERE Borough <> 'Unknown'),
+t AS (
+  SELECT pickup_zone, pickup_datetime, service_type FROM ({FACT_TRIPS})
+  UNION ALL SELECT pickup_zone, pickup_datetime, 'FHV' FROM ({_FHV_FACT})
+  UNION ALL SELECT p.Zone, h.pickup_datetime, 'HVFHV'
+  FROM hvfhv_trips h JOIN z p ON h.PULocationID = p.LocationID JOIN z d ON h.DOLocationID = d.LocationID),
+c AS (
+  SELECT pickup_zone, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS trip_month, service_type, count(*) AS trips
+  FROM t GROUP BY ALL)
+SELECT *, CAST(sum(trips) OVER w AS BIGINT) AS zone_trips, trips / sum(trips) OVER w AS share
+FROM c WINDOW w AS (PARTITION BY pickup_zone, trip_month)
+"""
+
+ZONE_WEEK_PROFILE = f"""
+WITH f AS MATERIALIZED (SELECT * FROM ({FACT_TRIPS})),
+days AS (
+  SELECT isodow(d) AS weekday, count(*) AS n
+  FROM (SELECT unnest(generate_series(DATE '2019-10-01', DATE '2019-10-31', INTERVAL 1 DAY)) AS d) GROUP BY 1),
+p AS (
+  SELECT pickup_locationid AS id, isodow(pickup_datetime) AS weekday, hour(pickup_datetime) AS hour, count(*) AS n
+  FROM f WHERE pickup_datetime >= '2019-10-01' AND pickup_datetime < '2019-11-01' GROUP BY ALL),
+d AS (
+  SELECT dropoff_locationid AS id, isodow(dropoff_datetime) AS weekday, hour(dropoff_datetime) AS hour, count(*) AS n
+  FROM f WHERE dropoff_datetime >= '2019-10-01' AND dropoff_datetime < '2019-11-01' GROUP BY ALL)
+SELECT CAST(z.LocationID AS BIGINT) AS location_id, z.Zone AS zone, days.weekday, h.hour,
+       coalesce(p.n, 0) / days.n AS mean_pickups, coalesce(d.n, 0) / days.n AS mean_dropoffs,
+       coalesce(d.n, 0) / days.n - coalesce(p.n, 0) / days.n AS net_arrivals
+FROM taxi_zones z CROSS JOIN days CROSS JOIN (SELECT unnest(range(24)) AS hour) h
+LEFT JOIN p ON p.id = z.LocationID AND p.weekday = days.weekday AND p.hour = h.hour
+LEFT JOIN d ON d.id = z.LocationID AND d.weekday = days.weekday AND d.hour = h.hour
+WHERE z.Borough <> 'Unknown'
+"""
+
+PRODUCT_PRICE_HISTORY = """
+WITH pages AS (
+  SELECT doc_id, fetched_at, CAST(json_extract(body, '$.products') AS JSON[]) AS products
+  FROM product_feeds
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$.products') = 'ARRAY'),
+p AS (
+  SELECT doc_id, fetched_at, unnest(products) AS prod, generate_subscripts(products, 1) AS position FROM pages),
+k AS (
+  SELECT doc_id, fetched_at, position, TRY_CAST(json_extract_string(prod, '$.id') AS BIGINT) AS product_id,
+         TRY_CAST(trim(json_extract_string(prod, '$.price')) AS DECIMAL(38,10)) AS price
+  FROM p WHERE json_type(prod) = 'OBJECT'),
+s AS (
+  SELECT product_id, fetched_at, price FROM k WHERE product_id IS NOT NULL AND price IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id, fetched_at ORDER BY doc_id DESC, position DESC) = 1),
+r AS (
+  SELECT * FROM s
+  QUALIFY lag(price) OVER (PARTITION BY product_id ORDER BY fetched_at) IS DISTINCT FROM price)
+SELECT product_id, CAST(price AS DOUBLE) AS price, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at) AS valid_to
+FROM r
+"""
+
+ALL["service_share_by_zone"] = SERVICE_SHARE_BY_ZONE
+ALL["zone_week_profile"] = ZONE_WEEK_PROFILE
+ALL["product_price_history"] = PRODUCT_PRICE_HISTORY

@@ -11,21 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PAGE = T.StructType([T.StructField("products", T.ArrayType(
-    T.MapType(T.StringType(), T.StringType(), True)), True)])
+_RECORDS = T.ArrayType(T.MapType(T.StringType(), T.StringType(), True))
 
 
 def explode_records(pages: DataFrame, body_col: str = "body",
-                    array_field: str = "products") -> DataFrame:
+                    array_field: str = "products", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``array_field`` in every body that parses.
 
-    Bodies that are null, not JSON, or lack the array are skipped.  Each
-    element is a ``map<string,string>``: nested values keep their JSON text.
+    Bodies that are null, not one JSON object, or lack the array are skipped.
+    Each ``record`` is a ``map<string,string>``: nested values keep their JSON
+    text.  ``position`` is its place in the array; ``keep`` names columns of
+    ``pages`` to carry along.
     """
-    schema = T.StructType([T.StructField(array_field, _PAGE[0].dataType, True)])
-    parsed = pages.select(F.from_json(F.col(body_col), schema).alias("_doc"))
-    return (parsed.where(F.col(f"_doc.{array_field}").isNotNull())
-            .select(F.explode(F.col(f"_doc.{array_field}")).alias("record")))
+    # Parsed as the only element of an array, so an object followed by other text is not taken for a page.
+    schema = T.ArrayType(T.StructType([T.StructField(array_field, _RECORDS, True)]))
+    listed = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    parsed = pages.select(*keep, listed.alias("_listed")).where(F.size("_listed") == 1)
+    return parsed.select(*keep, F.posexplode(F.get("_listed", F.lit(0))[array_field]).alias("position", "record"))
 
 
 def keep_field(record: Column, field: str, default: str | None = "N/A") -> Column:

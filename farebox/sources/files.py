@@ -60,7 +60,7 @@ def read_json_records(spark: SparkSession, paths, array_field: str) -> DataFrame
     Files that do not parse are skipped.
     """
     docs = spark.read.option("wholetext", "true").text(paths)
-    return feeds.explode_records(docs, "value", array_field)
+    return feeds.explode_records(docs, "value", array_field).select("record")
 
 
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:

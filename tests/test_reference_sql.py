@@ -48,6 +48,9 @@ JOBS = {
     "average_price_by_brand": reports.average_price_by_brand,
     "month_over_month_zone_revenue": warehouse.month_over_month_zone_revenue,
     "partial_record_share": reports.partial_record_share,
+    "service_share_by_zone": warehouse.service_share_by_zone,
+    "zone_week_profile": warehouse.zone_week_profile,
+    "product_price_history": reports.product_price_history,
 }
 
 ORDERED = {"distance_bands", "quarterly_revenue_yoy", "least_frequent_pickup_zones",
