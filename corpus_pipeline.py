@@ -28,8 +28,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    """One document of each group that shares at least 80 % of its five-word shingles."""
+    kept = near_duplicate_groups(docs, percent=80).where("kept").select("doc_id").distinct()
     return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
 
 
