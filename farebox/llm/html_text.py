@@ -20,6 +20,10 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that stand in a line of text; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold one block of text; its points go to the element around them.
+PARAGRAPHS = set("p li td pre blockquote h1 h2 h3 h4 h5 h6".split())
+#: Share of links from which on text beside the article is a menu.
+MOST_LINKS = 0.25
 #: Words of a class, id or role that mark menus, notices, adverts, comments and the like.
 _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|"
@@ -55,10 +59,10 @@ def _is_aside(attributes: str) -> bool:
     return False
 
 
-def text_blocks(page: str) -> list[tuple[Node, str]]:
-    """Blocks of text in page order with the element each stands in; scores the elements on the way."""
+def text_blocks(page: str) -> list[tuple[Node, str, int]]:
+    """Blocks of text in page order: element, text and characters in links; scores the elements on the way."""
     root = node = Node("", None, False)
-    blocks: list[tuple[Node, str]] = []
+    blocks: list[tuple[Node, str, int]] = []
     pieces: list[str] = []
     links = linked = at = 0
 
@@ -67,8 +71,8 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not node.dropped:
-            blocks.append((node, text))
-            _pass_points(node, text, min(linked, len(text)))
+            blocks.append((node, text, min(linked, len(text))))
+            _pass_points(*blocks[-1])
         linked = 0
 
     while match := _TAG.search(page, at):
@@ -111,7 +115,7 @@ def _pass_points(node: Node, text: str, linked: int) -> None:
     """A block's points go to the element around its own and, halved each time, to those further out."""
     points = 1 + text.count(",") + len(text) / 100
     above, share = node, 1.0
-    if node.name in ("p", "li", "td", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
+    if node.name in PARAGRAPHS:
         above = node.parent
     while above is not None and share > 1e-4:
         above.points += points * share
@@ -125,20 +129,32 @@ def _score(node: Node) -> float:
 
 
 def main_text(page: str | None) -> str:
-    """Text of the best container and of siblings that read like it: blocks joined by an empty line."""
+    """Text of the article and of what stands beside it and reads like it: blocks joined by an empty line."""
     blocks = text_blocks(page or "")
     containers: dict[int, Node] = {}
-    for node, _ in blocks:
+    for node, _, _ in blocks:
         while node is not None and id(node) not in containers:
             containers[id(node)] = node
             node = node.parent
     if not containers:
         return ""
     best = max(containers.values(), key=_score)
+    article = above = best
+    while above is not None:
+        if above.name in ("article", "main"):
+            article = above
+        above = above.parent
+    around = article.parent
+
+    def belongs(node: Node) -> bool:
+        return node is article or around is not None and node.parent is around and (
+            _score(node) >= _score(best) / 5 or node.name == "section" and node.linked < MOST_LINKS * node.length)
+
     # Whether an element lies in a chosen one; found once for each element.
-    inside = {id(n): n is best or (n.parent is best.parent and n.parent is not None and _score(n) >= _score(best) / 5)
-              or None for n in containers.values()}
-    return "\n\n".join(text for node, text in blocks if _lies_inside(node, inside))
+    inside = {id(n): belongs(n) or None for n in containers.values()}
+    return "\n\n".join(
+        text for node, text, linked in blocks if _lies_inside(node, inside) or around is not None and linked < MOST_LINKS * len(text)
+        and (node is around or node.parent is around and node.name in PARAGRAPHS))
 
 
 def _lies_inside(node: Node, inside: dict[int, bool | None]) -> bool:
@@ -155,8 +171,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of each page, without menus, headers, footers, notices, adverts, forms and comments.
 
     Paragraphs pass points for their length and commas to the elements around
-    them, less the share of their text that is links; the element with the most
-    points is the article, with siblings that have a fifth of them.  Per row of
+    them, less the share of their text that is links.  The element with the most
+    points is the article, or the ``article`` or ``main`` element around it.
+    Elements beside it stay if they have a fifth of these points; paragraphs,
+    headings and sections beside it, if little of their text is links.  Per row of
     ``pages`` (page_id, url, html): page_id, url, ``text`` and ``n_chars``.
     Character references are decoded, white space in a block is one space, and
     blocks are joined by an empty line.  A null or empty page has an empty text;

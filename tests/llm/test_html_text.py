@@ -12,6 +12,19 @@ def test_article_only():
     assert main_text(PAGE) == "A & B\n\nFirst, one more.\n\nOf.\n\nThird link, text <p>."
 
 
+def test_text_beside_the_longest_part():
+    long = "".join(f"<p>Part {i}, with commas, and more, of the long body.</p>" for i in range(20))
+    body = "\n\n".join(f"Part {i}, with commas, and more, of the long body." for i in range(20))
+    menu = "<p><a href='/'>Home</a> <a href='/b'>Back</a></p><ul><li><a href='/c'>More</a></li></ul>"
+    nested = f"<h1>Title</h1><p>Lead.</p><div>{long}</div><p>End.</p>"
+    for page in (f"<body>{menu}<article>{nested}</article>", f"<body>{menu}<main><div>{nested}</div></main>", f"<body>{menu}{nested}",
+                 f"<body>{menu}<h1>Title</h1>Lead.<article>{long}<p>End.</article>"):
+        assert main_text(page) == f"Title\n\nLead.\n\n{body}\n\nEnd."
+    sections = f"<section>{long}</section><section><h2>Short</h2><p>Few words.</p></section>"
+    for page in (f"<main>{sections}</main>", f"<article>{sections}</article>", f"<body>{menu}{sections}<section>{menu}</section>"):
+        assert main_text(page) == f"{body}\n\nShort\n\nFew words."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "plain text"), (4, "u", "<p>cut &am"), (5, "u", "<p>a</p><p title='b"),
              (6, "u", "<div>" * 3000 + "deep" + "<p>x, y</p>" * 5), (7, "u", "<script>never closed <p>x</p>")]
