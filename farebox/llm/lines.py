@@ -1,10 +1,12 @@
 """Drop lines that recur across documents, with their variable fields ignored.
 
 Lines are parsed like log messages, by a tree of fixed depth: first by their
-number of words, then by their leading words, then by what follows.  Any number
-stands for every other one; below the leading words, one stretch of up to a
-quarter of a long line may hold anything (a name, an address).  A node of the tree that
-lines of many documents reach is a recurring template.
+number of words, then by their leading words, then by what follows.  Words
+that hold digits, @ or a slash (numbers, dates, ids, addresses) stand for any
+such word everywhere in the tree; below the leading words, one more stretch of
+about a quarter of the line may hold anything (a name), unless the line is so
+short that the rest could be anyone's own words.  A node of the tree that lines
+of many documents reach is a recurring template.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from farebox.llm.tables import saved
 #: Documents that make a template a recurring one.
 MANY_DOCUMENTS = 10
 #: Words that lead into the tree, stretches below them, and words of a line that may have a free stretch.
-LEADING, STRETCHES, LONG_LINE = 2, 4, 12
+LEADING, STRETCHES, LONG_LINE = 2, 4, 7
+_VARIABLE = r"(?<!\S)[^\s\d@/]*+[\d@/]\S*+"
 
 
 def _stretches(words: Column) -> Column:
@@ -49,9 +52,10 @@ def drop_recurring_lines(docs: DataFrame, many: int = MANY_DOCUMENTS) -> DataFra
     null text stays null with 0 lines; rows without a doc_id stay as they are;
     rows that share one count as one document and lose the same lines.
     """
+    spaced = F.regexp_replace(F.translate("text", "\t\r", "  "), "  +", " ")
     parsed = saved(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"),
-        F.transform(F.transform(F.transform(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n", -1),
+        F.transform(F.transform(F.transform(F.split(F.regexp_replace(spaced, _VARIABLE, "<*>"), "\n", -1),
                                             lambda line: F.split(F.trim(line), " ")), _stretches), _nodes).alias("lines")),
                    "lines")
     recurring = (parsed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines"))).alias("node"))

@@ -24,3 +24,13 @@ def test_few_documents_keep_their_lines(spark):
     docs = spark.createDataFrame([(i, "same line here") for i in range(9)], "doc_id long, text string")
     assert {r.text for r in drop_recurring_lines(docs).collect()} == {"same line here"}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_with_variable_words_and_other_spacing(spark):
+    names = ["Ann", "Bo", "Cy", "Di", "Ed"]
+    # Addresses and ids are made up for the test.
+    lines = [f"Contact: {n.lower()}@{n}.example\nSource: https://{n}.example/{n}\nCommit {c}{i}f{c}\nAll{' ' * (i + 1)}rights\treserved\r\n"
+             f"This page was written by {n} for everyone" for i, (n, c) in enumerate(zip(names, "abcde"))]
+    docs = spark.createDataFrame([(i, f"{text}\nmy {names[i]} text") for i, text in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs, many=5).collect()}
+    assert found == {0: f"{lines[0]}\nmy Ann text"} | {i: f"my {names[i]} text" for i in range(1, 5)}
