@@ -12,7 +12,9 @@
 
 A few trees first compare rows with typical ones only, which joins most of a
 large group by one link a row.  The whole forest then compares only rows that
-are not in one group yet, so large groups don't multiply candidates.
+are not in one group yet, so large groups don't multiply candidates.  Where more
+rows are similar than a row has neighbours, new forests with the values in other
+orders follow until one finds no more links.
 """
 
 from __future__ import annotations
@@ -81,10 +83,17 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                  pa.array([raw[i:i + N_VALUES] for i in range(0, len(raw), N_VALUES)], pa.binary())], schema=_SIGNATURE)
 
 
-def _near_pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each of ``n`` sorted rows with its next neighbours."""
-    steps = [np.arange(max(0, n - step)) for step in range(1, NEIGHBOURS + 1)]
-    return np.concatenate(steps), np.concatenate([first + step for step, first in enumerate(steps, 1)])
+def _near_pairs(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the sorted rows with its next neighbours on either side, past those of its own group."""
+    rows = np.arange(len(groups))
+    begins = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])[:len(groups)])
+    lengths = np.diff(np.append(begins, len(groups)))
+    begin, end = np.repeat(begins, lengths), np.repeat(begins + lengths, lengths)
+    later = rows[rows > begin]  # The first row of a run is met from the other side.
+    first = np.concatenate([np.tile(rows, NEIGHBOURS), np.tile(later, NEIGHBOURS)])
+    second = np.concatenate([end + step for step in range(NEIGHBOURS)] + [begin[later] - step for step in range(1, NEIGHBOURS + 1)])
+    valid = (second >= 0) & (second < len(groups))
+    return first[valid], second[valid]
 
 
 def _typical_pairs(trees: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +119,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], least: float, near: bool) ->
         values = np.concatenate([values, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, N_VALUES)])
         ids = np.concatenate([ids, batch.column(2).to_numpy()])
         groups = np.concatenate([groups, batch.column(3).to_numpy()])
-        pairs = [_typical_pairs(trees, values)] + [_near_pairs(len(ids))] * near
+        pairs = [_typical_pairs(trees, values)] + ([_near_pairs(groups)] if near else [])
         a, b = (np.concatenate(side) for side in zip(*pairs))
         apart = (groups[a] != groups[b]) & (trees[a] == trees[b])
         a, b = a[apart], b[apart]
@@ -131,6 +140,26 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield batch.filter(pa.array(linked, pa.bool_())).select([0, 1])
 
 
+def _crowded(classes: DataFrame, order: np.ndarray) -> DataFrame:
+    """Rows with more similar rows of other groups than they have neighbours, with signatures in another order."""
+    regions = classes.select("id", "group", F.posexplode(F.array(*[
+        F.substring("signature", begin + 1, REGION_DEPTH) for begin in range(0, N_VALUES, N_VALUES // N_TREES)
+    ])).alias("tree", "region"))
+    crowds = (regions.groupBy("tree", "region").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .where((F.col("n") > 2 * NEIGHBOURS) & (F.col("low") < F.col("high"))).select("tree", "region"))
+    rows = regions.join(crowds, ["tree", "region"], "left_semi").select("id").distinct()
+
+    def reorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, N_VALUES)[:, order].tobytes()
+            signatures = [raw[i:i + N_VALUES] for i in range(0, len(raw), N_VALUES)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(signatures, pa.binary())],
+                                             names=["id", "group", "signature"])
+
+    return classes.join(rows, "id", "left_semi").select("id", "group", "signature").mapInArrow(
+        reorder, "id bigint, group bigint, signature binary")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """Link documents whose shingle sets overlap by ``percent`` of their union, and join links to groups.
 
@@ -150,10 +179,21 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 85) ->
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "classes")
     single = classes.withColumn("group", F.col("id"))
     first = saved(_confirmed_links(texts, single, size, percent, FIRST_TREES, near=False), "first-links")
-    grouped = classes.join(components(first).withColumnRenamed("component", "group"), "id", "left").withColumn(
-        "group", F.coalesce("group", "id"))
-    links = first.union(_confirmed_links(texts, grouped, size, percent, N_TREES, near=True))
-    of_class = classes.join(components(links), "id", "left").select(
+
+    def grouped(joined: DataFrame) -> DataFrame:
+        return classes.join(joined.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+    links = saved(first.union(_confirmed_links(texts, grouped(components(first)), size, percent, N_TREES, near=True)), "links-found")
+    joined, orders = components(links), np.random.Generator(np.random.PCG64(11))
+    while True:
+        crowded = saved(_crowded(grouped(joined), orders.permutation(N_VALUES)), "crowded")
+        more = None if crowded.isEmpty() else saved(
+            _confirmed_links(texts, crowded, size, percent, N_TREES, near=True), "more-links")
+        if more is None or more.isEmpty():
+            break
+        links = links.union(more)
+        joined = components(links)
+    of_class = classes.join(joined, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
     return (signed.select("doc_id", "n_shingles", "set_key").join(of_class, "set_key", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")))

@@ -51,3 +51,19 @@ def test_no_documents_and_no_ids(spark):
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(99, 98)], "a long, b long")
     assert {r.id: r.component for r in components(links).collect()} == {**{i: 1 for i in range(1, 61)}, 98: 98, 99: 98}
+
+
+def test_pairs_in_a_crowd_of_similar_documents(spark):
+    draw = random.Random(5)
+    base, docs = [f"w{i}" for i in range(600)], []
+    for i in range(1500):
+        # Any two of these share about 0.77 of their shingles, but each has one copy that shares 0.87.
+        words = list(base)
+        for place in draw.sample(range(600), 8):
+            words[place] = f"x{i}-{place}"
+        near = list(words)
+        for place in draw.sample(range(600), 8):
+            near[place] = f"y{i}-{place}"
+        docs += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(near))]
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(3000)}
