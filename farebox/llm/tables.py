@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.session import work_dir
@@ -15,6 +17,21 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def with_group_value(rows: DataFrame, key: str, dealt_by: str, reduce: Callable[[str], Column], value: str,
+                     name: str) -> DataFrame:
+    """Add ``reduce(value)`` over all rows with the same ``key`` to each of them, as ``name``.
+
+    ``reduce`` must accept its own results, like a maximum.  One key may hold any
+    share of the rows: they are dealt into pieces by the hash of ``dealt_by``, every
+    piece is reduced by itself, and the result goes back to the pieces.
+    """
+    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(dealt_by), F.lit(pieces)))
+    reduced = dealt.groupBy(key, "_piece").agg(reduce(value).alias("_value"))
+    whole = reduced.groupBy(key).agg(reduce("_value").alias(name), F.collect_list("_piece").alias("_pieces"))
+    return dealt.join(whole.select(key, name, F.explode("_pieces").alias("_piece")), [key, "_piece"]).drop("_piece")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id (columns ``a``, ``b``) can reach: columns ``id``, ``component``.
 
