@@ -126,8 +126,11 @@ def mine_hard_negatives(anchors: DataFrame, vectors: DataFrame, positives: int =
         return max(1, -(-of.count() // size))
 
     def dealt(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        """Each row in its own block, once for every block of the other side."""
-        return (frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own))).withColumn("length", F.size("vector"))
+        """Each row in its own block, once for every block of the other side.
+
+        Both block numbers are int, as cogrouped keys must have equal types to meet in one task.
+        """
+        return (frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int")).withColumn("length", F.size("vector"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))))
 
     asked, rows = prepared(anchors, "anchors"), prepared(vectors, "vectors")

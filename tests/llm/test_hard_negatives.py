@@ -45,6 +45,11 @@ def test_mined_rows_against_brute_force(spark, monkeypatch):
     rows += [(500, None, 1), (520, rows[0][1], None), (540, [None] * 6, 1), (560, [math.nan] * 6, 1), (580, [1.0, 2.0], 1),
              (None, rows[0][1], 1), (600, [], 1), (601, [], 2), (602, [], 1), rows[20], (620, [0.0] * 6, 2)]
     frame = spark.createDataFrame([(*r, 7) for r in rows], "vec_id long, embedding array<double>, label int, rank int")
-    found = mine_hard_negatives(frame.where("vec_id % 20 = 0"), frame).collect()
+    # Without this setting all blocks of such a small table would be handled by one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = mine_hard_negatives(frame.where("vec_id % 20 = 0"), frame).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted(tuple(r) for r in found) == _brute_force(rows, lambda i: i % 20 == 0)
     assert mine_hard_negatives(frame.limit(0), frame.limit(0)).count() == 0
