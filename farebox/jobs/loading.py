@@ -29,7 +29,7 @@ def load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{root}/green_trips"
     LD.load_month(spark, _lines(spark, tables_dir), target, "green", "2019-10",
                   quarantine=f"{root}/quarantine")
-    return LD.read_loaded(spark, target, LD.loaded_columns("green"))
+    return LD.read_loaded(spark, target, LD.database_layout("green"))
 
 
 def load_month_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def load_month_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{root}/yellow_trips"
     LD.load_month_warehouse(spark, _lines(spark, tables_dir), target, "yellow", "2019-01",
                             quarantine=f"{root}/quarantine")
-    cols = ["unique_row_id", "filename"] + [n for n, _ in LD.warehouse_layout("yellow")]
-    return LD.read_loaded(spark, target, cols)
+    return LD.read_loaded(spark, target, LD.warehouse_layout("yellow"), "binary")
 
 
 def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{root}/yellow_trips"
     LD.backfill(spark, _lines(spark, tables_dir), target, "yellow", "2020-01", "2020-12",
                 quarantine=f"{root}/quarantine")
-    return LD.read_loaded(spark, target, LD.loaded_columns("yellow"))
+    return LD.read_loaded(spark, target, LD.database_layout("yellow"))
 
 
 def backfill_all(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
@@ -59,10 +58,34 @@ def backfill_all(spark: SparkSession, tables_dir: str, root: str) -> dict[str, D
         target = f"{root}/{service}_trips"
         LD.backfill(spark, lines, target, service, None, None,
                     quarantine=f"{root}/quarantine_{service}")
-        out[service] = LD.read_loaded(spark, target, LD.loaded_columns(service))
+        out[service] = LD.read_loaded(spark, target, LD.database_layout(service))
     return out
 
 
+LOAD_LOG = ("run int, service string, filename string, data_lines bigint, quarantined bigint, already_loaded bigint, "
+            "inserted bigint, target_rows bigint")
+
+
+def load_csv_folder(spark: SparkSession, folder: str, root: str, services=("yellow", "green"),
+                    first_month: str | None = None, last_month: str | None = None) -> DataFrame:
+    """Load monthly CSV files from ``folder`` into the trip tables under ``root``.
+
+    The tables, their quarantines and the log stay there for the next run.  Returns the log
+    of all runs: for every file its data lines, how many were set aside, were loaded before
+    or are new, and the table's rows after its month.
+    """
+    path = f"{root}/load_log"
+    earlier = spark.read.schema(LOAD_LOG).parquet(path) if layout.path_exists(spark, path) else None
+    run = 1 + (earlier.agg(F.max("run")).first()[0] or 0 if earlier else 0)
+    for service in services:
+        report = LD.load_files(spark, folder, f"{root}/{service}_trips", service, first_month, last_month,
+                               f"{root}/quarantine_{service}")
+        rows = [(run, service, f.filename, f.data_lines, f.quarantined, f.already_loaded, f.inserted, f.target_rows)
+                for f in report.files]
+        spark.createDataFrame(rows, LOAD_LOG).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(LOAD_LOG).parquet(path)
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded rows per source file matching '%2020_03%', after a full backfill."""
     targets = backfill_all(spark, tables_dir, work_dir(spark, "load_audit"))

@@ -111,6 +111,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in ``folder``, sorted."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isFile())
+
+
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Number of data files directly or recursively under ``path``."""
     jvm = spark.sparkContext._jvm

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.streaming.codecs import only_object
+
 _RECORDS = T.ArrayType(T.MapType(T.StringType(), T.StringType(), True))
 
 
@@ -23,10 +25,8 @@ def explode_records(pages: DataFrame, body_col: str = "body",
     text.  ``position`` is its place in the array; ``keep`` names columns of
     ``pages`` to carry along.
     """
-    # Parsed as the only element of an array, so an object followed by other text is not taken for a page.
-    schema = T.ArrayType(T.StructType([T.StructField(array_field, _RECORDS, True)]))
-    listed = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), schema, {"allowSingleQuotes": "false"})
-    parsed = pages.select(*keep, listed.alias("_listed")).where(F.size("_listed") == 1)
+    schema = T.StructType([T.StructField(array_field, _RECORDS, True)])
+    parsed = pages.select(*keep, only_object(F.col(body_col), schema).alias("_listed"))
     return parsed.select(*keep, F.posexplode(F.get("_listed", F.lit(0))[array_field]).alias("position", "record"))
 
 

@@ -8,7 +8,7 @@ parallelize better than one huge one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,26 @@ def land_lines(spark: SparkSession, paths) -> DataFrame:
         F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
+    """Text files as landed lines with their place: ``file_name``, ``line_number`` (from 1) and ``line``.
+
+    A large file is read in several splits, each of which knows its place in
+    the file but not how many lines come before it.  So lines are counted per
+    split first; a line's number is its place within its split plus the lines
+    of the earlier splits.
+    """
+    split = ["_file", "_start"]
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_place"))
+    splits = lines.groupBy(*split).agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    return lines.join(splits.select(*split, shift.alias("_shift")), split).select(
+        F.element_at(F.split("_file", "/"), -1).alias("file_name"),
+        (F.col("_place") + F.col("_shift")).alias("line_number"), "line")
+
+
 def read_csv_lenient(spark: SparkSession, paths, columns) -> L.Parsed:
     """Positional CSV: header lines skipped, surplus trailing values ignored.
 

@@ -26,17 +26,25 @@ def key_text(col: str = "key") -> Column:
     return F.col(col).cast("string")
 
 
+def only_object(text: Column, schema: T.DataType) -> Column:
+    """An array whose first element is the JSON object that ``text`` consists of; null if it is anything else.
+
+    The parser stops at the end of the first value and ignores what follows.  So the
+    text is parsed as an array's first element, before an object of our own: only if
+    both are found does the text end where its object does.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"":""}]')), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 2, listed)
+
+
 def with_json_object(messages: DataFrame, alias: str = "doc") -> DataFrame:
     """Add the value parsed as a JSON object (a string map); null when it is not one.
 
     A string map keeps every field's text (JSON numbers in plain decimal)
-    and tells an absent key apart from a JSON null.  Parsed as the only element
-    of an array, so an object followed by other text is not taken for one.
+    and tells an absent key apart from a JSON null.
     """
-    listed = F.from_json(F.concat(F.lit("["), value_text(), F.lit("]")), T.ArrayType(_OBJECT),
-                         {"allowSingleQuotes": "false"})
-    return messages.withColumn("_listed", listed).withColumn(
-        alias, F.when(F.size("_listed") == 1, F.get("_listed", F.lit(0)))).drop("_listed")
+    return messages.withColumn("_listed", only_object(value_text(), _OBJECT)).withColumn(
+        alias, F.get("_listed", F.lit(0))).drop("_listed")
 
 
 def split_decoded(decoded: DataFrame, ok: Column) -> tuple[DataFrame, DataFrame]:

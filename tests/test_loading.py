@@ -13,9 +13,11 @@ import uuid
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import month_range
+from farebox.jobs.loading import load_csv_folder
 from farebox.operators import layout
 from farebox.plans import loading as LD
 from farebox.sources import csv_lines as L
+from farebox.sources.files import read_numbered_lines
 from farebox.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -82,7 +84,7 @@ def test_backfill_equals_month_by_month_loads(spark):
         LD.load_month(spark, lines, stepwise, "yellow", month)
     a, b = spark.read.parquet(one_pass), spark.read.parquet(stepwise)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert sum(report.per_month.values()) == report.inserted == a.count()
+    assert sum(f.inserted for f in report.files) == report.inserted == a.count()
     assert LD.backfill(spark, lines, one_pass, "yellow", "2019-11", "2020-02").inserted == 0
 
 
@@ -140,3 +142,55 @@ def test_refreshing_again_leaves_the_mart_unchanged(spark):
     first = refresh_revenue(spark, data_dir(), root).collect()
     again = refresh_revenue(spark, data_dir(), root)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first), key=str)
+
+
+def write_csv(folder, name, lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w") as file:
+        file.write("".join(line + "\n" for line in [HEADER, *lines]))
+
+
+def test_csv_files_load_into_lasting_tables(spark, tmp_path):
+    folder, root = f"{tmp_path}/landed", f"{tmp_path}/tables"
+    other, late = GOOD.replace(",10,20,", ",10,21,"), GOOD.replace("2020-01-05", "2020-01-31")
+    write_csv(folder, "yellow_tripdata_2020-01_000.csv", [GOOD, GOOD, "torn", other, "torn"])
+    write_csv(folder, "yellow_tripdata_2020-02_000.csv", [GOOD, late, late])
+    write_csv(folder, "yellow_tripdata_2020-02_001.csv", [late])
+    write_csv(folder, "yellow_tripdata_2020-03_000.csv", [])
+    write_csv(folder, "notes_2020-03.csv", [GOOD])
+    log = load_csv_folder(spark, folder, root, ["yellow"])
+    assert sorted(tuple(r)[2:] for r in log.collect()) == [
+        ("yellow_tripdata_2020-01_000.csv", 5, 2, 0, 3, 3), ("yellow_tripdata_2020-02_000.csv", 3, 0, 1, 2, 6),
+        ("yellow_tripdata_2020-02_001.csv", 1, 0, 0, 1, 6), ("yellow_tripdata_2020-03_000.csv", 0, 0, 0, 0, 6)]
+    write_csv(folder, "yellow_tripdata_2020-03_001.csv", [late.replace("2020-01-31", "2020-03-01"), "torn"])
+    again = load_csv_folder(spark, folder, root, ["yellow"]).where("run = 2")
+    assert sorted(tuple(r)[2:] for r in again.collect())[3:] == [
+        ("yellow_tripdata_2020-03_000.csv", 0, 0, 0, 0, 7), ("yellow_tripdata_2020-03_001.csv", 2, 1, 0, 1, 7)]
+    assert again.selectExpr("sum(inserted)", "sum(already_loaded)").first() == (1, 7)
+    bad = spark.read.parquet(f"{root}/quarantine_yellow")
+    assert sorted((r.file_name[16:23], r.line_number) for r in bad.collect()) == [("2020-01", 4), ("2020-01", 6), ("2020-03", 3)]
+    one = load_csv_folder(spark, folder, f"{tmp_path}/other", ["yellow", "green"], "2020-02", "2020-02")
+    assert sorted((r.filename[16:27], r.inserted) for r in one.collect()) == [("2020-02_000", 3), ("2020-02_001", 1)]
+
+
+def test_line_numbers_of_a_file_read_in_many_splits(spark, tmp_path):
+    lengths = {"a.csv": 5000, "b.csv": 1, "c.csv": 3000}
+    for name, n in lengths.items():
+        (tmp_path / name).write_text("".join(f"{i}{'x' * (i % 50)}\n" for i in range(1, n + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = read_numbered_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 4
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == sum(lengths.values())
+    assert all(r.line.rstrip("x") == str(r.line_number) for r in rows)
+
+
+def test_months_without_lines_add_nothing(spark):
+    lines, target = lines_df(spark, [GOOD]), scratch(spark, "empty_month")
+    assert LD.load_month(spark, lines, target, "yellow", "2020-05").target_rows == 0
+    assert LD.read_loaded(spark, target, LD.database_layout("yellow")).count() == 0
+    assert LD.load_month(spark, lines, target, "yellow", "2020-01").target_rows == 1
+    assert LD.backfill(spark, lines, target, "yellow", "2020-05", "2020-07").target_rows == 1
