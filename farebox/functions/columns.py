@@ -115,6 +115,11 @@ def money(c) -> Column:
     return col_(c).cast(MONEY)
 
 
+def exact_sum(c) -> Column:
+    """Sum of amounts, the same in any order of rows; nulls add nothing, and no amounts at all give 0."""
+    return F.coalesce(F.sum(col_(c).cast("decimal(28,10)")), F.lit(0)).cast("double")
+
+
 def trip_seconds(start, end) -> Column:
     """Signed whole seconds from ``start`` to ``end``."""
     return F.timestamp_diff("SECOND", col_(start), col_(end))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import layout
+from farebox.plans import file_months as FM
 from farebox.plans import loading as LD
 from farebox.plans import models as M
 from farebox.schemas import HVFHV_SCHEMA, YELLOW_SCHEMA
@@ -92,6 +93,16 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LD.load_audit(targets)
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's revenue moved after it was first loaded, once all months are in."""
+    return FM.revenue_restatements(backfill_all(spark, tables_dir, work_dir(spark, "restatements")))
+
+
+def column_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the monthly files whose written type changed from one month to a later one."""
+    return FM.column_type_drift(_lines(spark, tables_dir))
+
+
 def refresh_revenue(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Load every landed month of both services into the targets under ``root``
     (insert-only, so months already loaded add nothing), then rebuild the

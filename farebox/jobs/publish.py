@@ -30,7 +30,7 @@ def _write_topic(spark: SparkSession, messages: DataFrame, name: str) -> DataFra
     return spark.read.parquet(folder)
 
 
-def green_trip_messages(green: DataFrame, month: str = "2019-10") -> DataFrame:
+def green_trip_messages(green: DataFrame, month: str = "2019-10", topic: str = "green-trips") -> DataFrame:
     """One JSON message per green trip of the month: seven fields, no key.
 
     Null passenger counts, distances and tips are sent as 0; rows are never
@@ -46,7 +46,7 @@ def green_trip_messages(green: DataFrame, month: str = "2019-10") -> DataFrame:
         "trip_distance": F.coalesce(F.col("trip_distance"), F.lit(0.0)),
         "tip_amount": F.coalesce(F.col("tip_amount"), F.lit(0.0)),
     })
-    return K.messages_of(trips, "green-trips", F.lit(None), value, key_binary=True)
+    return K.messages_of(trips, topic, F.lit(None), value, key_binary=True)
 
 
 def publish_green_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from farebox.jobs.publish import green_trip_messages
 from farebox.operators import relational as R
 from farebox.session import work_dir
 from farebox.sources.tables import read_table, table_path
@@ -27,8 +29,8 @@ from farebox.streaming import codecs as K
 from farebox.streaming import topics as TP
 from farebox.streaming import windows as WN
 from farebox.streaming.changelog import Changelog
-from farebox.streaming.sinks import (BatchFolders, MergedTable, latest_by_key, run_stream,
-                                     sum_by_key)
+from farebox.streaming.sinks import (BatchFolders, DayTable, MergedTable, RunningMax, latest_by_key,
+                                     one_at_a_time, run_stream, sum_by_key)
 
 #: Micro-batches between compactions of a merged result (see MergedTable).
 COMPACT_EVERY = 50
@@ -366,6 +368,72 @@ def rides_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_rides(rp).read(spark).drop("batch_id")
 
 
+ZONE_REVENUE = "zone string, window_start timestamp_ntz, trips bigint, revenue double, closed boolean"
+
+
+def keep_zone_revenue(rp: Replay, zones: DataFrame, delay_seconds: int = 5, max_files: int | None = None) -> DayTable:
+    """Keep hourly revenue per pickup zone up to date from the ride topic; returns the table.
+
+    Redelivered copies of a ride are recognised by their key and value, in whatever batch
+    they come: the stream's state holds a digest of every ride seen (use the RocksDB state
+    store for long streams).  A batch rewrites only the days with hours that it changes or
+    closes.  An hour is closed once the latest dropoff is ``delay_seconds`` past its end; a
+    later ride still corrects it.
+    """
+    partials = rp.table("partials")
+    quarantine = rp.table("quarantine")
+    merged = MergedTable(partials, lambda df: df.groupBy("zone", "window_start").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").cast("decimal(38,10)").alias("revenue")), cluster_by=["window_start"])
+    latest = RunningMax(f"{rp.root}/latest")
+    table = DayTable(f"{rp.root}/zone_revenue", "window_start")
+    names = zones.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("zone"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        good, bad = K.split_decoded(batch, F.col("ok"))
+        quarantine.write(bad, batch_id)
+        good = good.where(F.col("tpep_dropoff_datetime").isNotNull())
+        hours = good.join(R.broadcast_if_small(names), "PULocationID", "left").groupBy(
+            F.coalesce("zone", F.lit("Unknown")).alias("zone"),
+            F.date_trunc("hour", "tpep_dropoff_datetime").cast("timestamp_ntz").alias("window_start"))
+        partials.write(hours.agg(F.count("*").alias("trips"), F.coalesce(
+            F.sum(F.col("total_amount").cast("decimal(28,10)")), F.lit(0)).cast("decimal(38,10)").alias("revenue")), batch_id)
+        before, now = latest.advance(spark, batch_id, good.agg(F.max("tpep_dropoff_datetime")).first()[0])
+        batch.unpersist()
+        if now is None:
+            return
+        last_closed = now - dt.timedelta(hours=1, seconds=delay_seconds)
+        parts, _ = merged.unmerged(spark, batch_id, ZONE_REVENUE)
+        totals = merged.read(spark)
+        newly = F.col("window_start") <= last_closed
+        if before:
+            newly = newly & (F.col("window_start") > before - dt.timedelta(hours=1, seconds=delay_seconds))
+        day = F.to_date("window_start").alias("day")
+        # Days, not rows: as many as the batch has dropoff dates or closes.
+        days = [r.day for r in parts.where(F.col("batch_id") == batch_id).select(day).union(
+            totals.where(newly).select(day)).distinct().collect()]
+        table.replace(totals.select("zone", "window_start", "trips", F.col("revenue").cast("double"),
+                                    (F.col("window_start") <= last_closed).alias("closed")), days)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            merged.compact(spark)
+
+    def digest(*columns: str) -> Column:
+        return F.sha2(F.concat_ws(",", *[F.coalesce(F.sha2(c, 256), F.lit("null")) for c in columns]), 256)
+
+    position = F.concat_ws(",", "partition", "offset")
+    rides = K.decode_rides(rp.stream(max_files=max_files))
+    run_stream(rides.withColumn("ride", F.when(F.col("ok"), digest("key", "value")).otherwise(position)).dropDuplicates(["ride"]),
+               rp.checkpoint, handle)
+    return table
+
+
+def live_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly revenue per pickup zone from the ride topic, every ride counted once."""
+    table = keep_zone_revenue(Replay(spark, tables_dir, "live_zone_revenue", "rides"), read_table(spark, tables_dir, "taxi_zones"))
+    return table.read(spark, ZONE_REVENUE)
+
+
 def read_topic_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the ride topic from the latest offset.
 
@@ -500,57 +568,94 @@ def land_green_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark).drop("batch_id")
 
 
-def pair_session_partials(rp: Replay, gap_seconds: int = 300,
-                          max_files: int | None = None, trigger: str = "availableNow",
-                          wait: bool = True):
-    """Run the pair-session job: per-batch partial sessions per (pickup, dropoff) zone pair."""
-    partials = rp.table("partials")
-    quarantine = rp.table("quarantine")
-    keys = ["PULocationID", "DOLocationID"]
-    merged = _pair_sessions_table(partials, gap_seconds)
+class PairSessions:
+    """Sessions of green trip messages per pickup and dropoff zone on dropoff time.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    The sink table gets a session once the largest dropoff time seen is ``delay_seconds``
+    past its end.  A later message that extends or joins written sessions replaces them: the
+    table keeps what each batch changed, and the latest row of a session counts.
+    """
+
+    keys = ["PULocationID", "DOLocationID"]
+    schema = ("PULocationID int, DOLocationID int, session_start timestamp_ntz, "
+              "session_last timestamp_ntz, total_trips long")
+
+    def __init__(self, rp: Replay, gap_seconds: int = 300, delay_seconds: int = 5):
+        self.rp, self.gap_seconds = rp, gap_seconds
+        self.gap, self.delay = dt.timedelta(seconds=gap_seconds), dt.timedelta(seconds=delay_seconds)
+        self.partials, self.quarantine, self.table = rp.table("partials"), rp.table("quarantine"), rp.table("sessions")
+        self.merged = MergedTable(self.partials, lambda df: WN.merge_sessions(df, self.keys, gap_seconds, "total_trips"),
+                                  cluster_by=["session_last"])
+        self.latest = RunningMax(f"{rp.root}/latest")
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch and write the closed sessions that it changes."""
+        spark = batch.sparkSession
         batch = batch.persist()
         good, bad = K.split_decoded(batch, F.col("ok"))
-        good = good.where(F.col("dropoff_time").isNotNull() & F.col("PULocationID").isNotNull()
-                          & F.col("DOLocationID").isNotNull())
-        partials.write(WN.sessions(good, keys, "dropoff_time", gap_seconds, "total_trips"),
-                       batch_id)
-        quarantine.write(bad, batch_id)
+        good = good.where("dropoff_time IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL")
+        self.partials.write(WN.sessions(good, self.keys, "dropoff_time", self.gap_seconds, "total_trips"), batch_id)
+        self.quarantine.write(bad, batch_id)
+        seen = self.latest.advance(spark, batch_id, good.agg(F.max("dropoff_time")).first()[0])
         batch.unpersist()
+        self._write_changes(batch_id, *[time and time - self.delay for time in seen])
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            merged.compact(rp.spark, PAIR_SESSION_SCHEMA)
-
-    stream = K.decode_green_trips(rp.stream(max_files=max_files))
-    query = run_stream(stream, rp.checkpoint, handle, trigger=trigger, interval="10 seconds",
-                       wait=wait)
-    return partials, query
-
-
-PAIR_SESSION_SCHEMA = ("PULocationID int, DOLocationID int, session_start timestamp_ntz, "
-                       "session_last timestamp_ntz, total_trips long")
-
-
-def _pair_sessions_table(partials: BatchFolders, gap_seconds: int) -> MergedTable:
-    return MergedTable(partials, lambda df: WN.merge_sessions(
-        df, ["PULocationID", "DOLocationID"], gap_seconds, "total_trips"))
-
-
-def pair_sessions_from(spark: SparkSession, partials: BatchFolders,
-                       gap_seconds: int = 300) -> DataFrame:
-    """Final pair sessions from the partial sessions (and snapshots) written so far."""
-    merged = _pair_sessions_table(partials, gap_seconds).read(spark, PAIR_SESSION_SCHEMA)
-    return merged.select(
-        "PULocationID", "DOLocationID", F.col("session_start").alias("window_start"),
-        (F.col("session_last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("window_end"),
-        "total_trips")
+            self.merged.compact(spark, self.schema)
+
+    def _write_changes(self, batch_id: int, before: dt.datetime | None, now: dt.datetime | None) -> None:
+        """Write the sessions that batch ``batch_id`` changed or that ended between the times ``before`` and ``now``."""
+        parts, snapshot = self.merged.unmerged(self.rp.spark, batch_id, self.schema)
+        if snapshot is not None:
+            # Sessions that ended before all newer ones began are written and can't change.
+            first = parts.agg(F.min("session_start")).first()[0]
+            since = min((t for t in (first, before) if t is not None), default=dt.datetime.min + self.gap) - self.gap
+            parts = parts.unionByName(snapshot.where(F.col("session_last") >= since), allowMissingColumns=True)
+        found = WN.merge_sessions(parts, self.keys, self.gap_seconds, "total_trips", F.max("batch_id").alias("changed"),
+                                  F.collect_set("session_start").alias("starts"))
+        end = F.col("session_last") + F.lit(self.gap)
+        closed = end <= F.lit(now) if now else F.lit(False)
+        newly = closed & (end > F.lit(before)) if before else closed
+        # Every start within a changed session may have been written as a session's own: all but the first are withdrawn.
+        rows = found.where((F.col("changed") == batch_id) | newly).select(
+            *self.keys, F.explode("starts").alias("window_start"), end.alias("window_end"),
+            F.when(closed & (F.col("window_start") == F.col("session_start")), F.col("total_trips")).alias("total_trips"))
+        self.table.write(rows, batch_id)
+
+    def run(self, max_files: int | None = None, **options) -> StreamingQuery:
+        """Process what the topic holds, or run on with ``trigger='processingTime'``; see ``stop``."""
+        handle, self.running = one_at_a_time(self.handle)
+        return run_stream(K.decode_green_trips(self.rp.stream(max_files=max_files)), self.rp.checkpoint, handle,
+                          **{"interval": "10 seconds", **options})
+
+    def stop(self, query: StreamingQuery) -> None:
+        """Stop a running query, also within a batch, and wait until nothing writes any more."""
+        query.stop()
+        with self.running:
+            pass
+
+    def close_all(self) -> None:
+        """At the stream's end, write the sessions that are still open; a later run would reopen them."""
+        spark = self.rp.spark
+        if self.partials.exists(spark):
+            last = self.partials.read(spark, self.schema).agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                seen = self.latest.after(spark, last)
+                self._write_changes(last + 1, seen and seen - self.delay, dt.datetime.max)
+
+    def read(self) -> DataFrame:
+        """The sessions in the sink table, each once."""
+        rows = self.table.read(self.rp.spark, "PULocationID int, DOLocationID int, window_start timestamp_ntz, "
+                                              "window_end timestamp_ntz, total_trips long")
+        return latest_by_key(rows, [*self.keys, "window_start"]).where("total_trips IS NOT NULL").select(
+            *self.keys, "window_start", "window_end", "total_trips")
 
 
 def pair_dropoff_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Green trip messages sessionized per zone pair on dropoff time, 5-minute gap."""
-    rp = Replay(spark, tables_dir, "pair_dropoff_sessions", "green-trips")
-    partials, _ = pair_session_partials(rp)
-    return pair_sessions_from(spark, partials)
+    sessions = PairSessions(Replay(spark, tables_dir, "pair_dropoff_sessions", "green-trips"))
+    sessions.run()
+    sessions.close_all()
+    return sessions.read()
 
 
 def longest_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -576,16 +681,42 @@ def resume_sessions_after_restart(spark: SparkSession, tables_dir: str) -> DataF
     same sessions as one uninterrupted run.
     """
     rp = Replay(spark, tables_dir, "resume_sessions", "green-trips", stage=False)
+    sessions = PairSessions(rp)
     slices = TP.time_slices(rp.messages, "green-trips", 3)
     TP.publish(slices[0], rp.topic_dir)
-    pair_session_partials(rp, max_files=1)
+    sessions.run(max_files=1)
     TP.publish(slices[1], rp.topic_dir)
-    _, query = pair_session_partials(rp, max_files=1, trigger="processingTime", wait=False)
-    query.stop()
-    pair_session_partials(rp, max_files=1)
+    sessions.stop(sessions.run(max_files=1, trigger="processingTime", wait=False))
+    sessions.run(max_files=1)
     TP.publish(slices[2], rp.topic_dir)
-    partials, _ = pair_session_partials(rp, max_files=1)
-    return pair_sessions_from(spark, partials)
+    sessions.run(max_files=1)
+    sessions.close_all()
+    return sessions.read()
+
+
+def green_month_streaks(spark: SparkSession, tables_dir: str, month: str = "2019-10", topic: str = "green-trips") -> DataFrame:
+    """Each zone pair's longest unbroken streak of trips, from a month of green trips sent to a live topic.
+
+    The session job reads the topic while the trips are still being published to it.
+    """
+    rp = Replay(spark, tables_dir, "green_month_streaks", topic, stage=False)
+    sessions = PairSessions(rp)
+    trips = TP.with_positions(green_trip_messages(read_table(spark, tables_dir, "green_trips"), month, topic))
+    slices = [trips.where(F.pmod(F.xxhash64("value"), F.lit(3)) == i) for i in range(3)]
+    TP.publish(slices[0], rp.topic_dir)
+    query = sessions.run(trigger="processingTime", interval="1 second", wait=False)
+    for part in slices[1:]:
+        TP.publish(part, rp.topic_dir)
+    query.processAllAvailable()
+    sessions.stop(query)
+    sessions.close_all()
+    streaks = sessions.read().groupBy("PULocationID", "DOLocationID").agg(
+        F.min(F.struct((-F.col("total_trips")).alias("less"), "window_start")).alias("best"))
+    roles = {"pu": ("PULocationID", {"Zone": "pickup_zone"}), "do": ("DOLocationID", {"Zone": "dropoff_zone"})}
+    named = R.join_roles(streaks, read_table(spark, tables_dir, "taxi_zones"), "LocationID", roles)
+    return (named.select("PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone",
+                         (-F.col("best.less")).alias("longest_streak"), F.col("best.window_start").alias("streak_start"))
+            .orderBy(F.desc("longest_streak"), "streak_start", "PULocationID", "DOLocationID"))
 
 
 # --------------------------------------------------------------------------

@@ -15,6 +15,8 @@ combine the folders:
 
 from __future__ import annotations
 
+import datetime as dt
+from threading import Lock
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -102,6 +104,21 @@ def run_stream(stream: DataFrame, checkpoint: str,
     return query
 
 
+def one_at_a_time(handle_batch: Callable[[DataFrame, int], None]) -> tuple[Callable[[DataFrame, int], None], Lock]:
+    """A batch handler, and a lock that it holds while it runs.
+
+    Stopping a query doesn't end a handler that is at work.  Whoever starts the
+    next run on the same folders takes the lock first, so that a stopped batch
+    can't write beside its own replay.
+    """
+    running = Lock()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with running:
+            handle_batch(batch, batch_id)
+    return handle, running
+
+
 class MergedTable:
     """A result kept as per-batch partials plus compacted snapshots.
 
@@ -151,6 +168,15 @@ class MergedTable:
         newer = parts.where(F.col("batch_id") > upto).drop("batch_id")
         return self.merge(snap.unionByName(newer))
 
+    def unmerged(self, spark: SparkSession, batch_id: int, schema: str) -> tuple[DataFrame, DataFrame | None]:
+        """What a batch's merged result is made of: the partials up to it since the last snapshot
+        before it, with their ``batch_id``, and that snapshot (None at first)."""
+        upto = self._latest_snapshot(spark, below=batch_id)
+        parts = self.partials.read(spark, schema).where(F.col("batch_id") <= batch_id)
+        if upto is None:
+            return parts, None
+        return parts.where(F.col("batch_id") > upto), spark.read.parquet(f"{self.snapshots}/upto={upto}")
+
     def compact(self, spark: SparkSession, schema: str | None = None) -> int | None:
         """Write the merged result so far as a snapshot; returns its last batch id."""
         if not self.partials.exists(spark):
@@ -165,3 +191,46 @@ class MergedTable:
             merged = merged.sortWithinPartitions(*self.cluster_by)
         merged.write.mode("overwrite").parquet(f"{self.snapshots}/upto={newest}")
         return int(newest)
+
+
+class RunningMax:
+    """The largest event time that a stream had seen after each batch, one small file per batch."""
+
+    def __init__(self, path: str):
+        self.folders = BatchFolders(path)
+
+    def after(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
+        """The largest time up to ``batch_id``; None before the first batch or without any time."""
+        path = f"{self.folders.path}/batch_id={batch_id}"
+        return spark.read.parquet(path).first()["latest"] if path_exists(spark, path) else None
+
+    def advance(self, spark: SparkSession, batch_id: int, latest: dt.datetime | None) -> tuple[
+            dt.datetime | None, dt.datetime | None]:
+        """Take in a batch's own largest time; returns the running one before and after the batch."""
+        before = self.after(spark, batch_id - 1)
+        now = max((t for t in (before, latest) if t is not None), default=None)
+        self.folders.write(spark.createDataFrame([(now,)], "latest timestamp_ntz"), batch_id)
+        return before, now
+
+
+class DayTable:
+    """A table with one current row per key, stored by the day of ``time_col``.
+
+    A batch replaces the days that it changes and leaves the files of all other
+    days alone.  Replaying it writes the same rows again.
+    """
+
+    def __init__(self, path: str, time_col: str):
+        self.path, self.time_col = path, time_col
+
+    def replace(self, rows: DataFrame, days: list[dt.date]) -> None:
+        """Replace ``days`` by those of ``rows`` that fall on them."""
+        dated = rows.withColumn("day", F.to_date(self.time_col))
+        (dated.where(F.col("day").isin(days)).hint("rebalance", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All current rows; none before the first batch."""
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path).drop("day")

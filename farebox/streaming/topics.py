@@ -35,6 +35,13 @@ def publish(messages: DataFrame, folder: str) -> None:
     messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(folder)
 
 
+def with_positions(messages: DataFrame) -> DataFrame:
+    """Messages (topic, key, value) with the record columns that a broker would add."""
+    return messages.select(
+        F.col("key").cast("binary"), F.col("value").cast("binary"), "topic", F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
 def time_slices(messages: DataFrame, topics, slices: int) -> list[DataFrame]:
     """The messages of ``topics`` cut into ``slices`` consecutive record-time ranges.
 

@@ -136,8 +136,11 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int,
 
 
 def merge_sessions(partials: DataFrame, keys: list[str], gap_seconds: int,
-                   count_col: str = "count") -> DataFrame:
-    """Merge partial sessions (from several batches) into final sessions."""
+                   count_col: str = "count", *more: Column) -> DataFrame:
+    """Merge partial sessions (from several batches) into final sessions.
+
+    ``more`` are further aggregates over the partial sessions that one is made of.
+    """
     gap = gap_seconds * 1_000_000
     w = Window.partitionBy(*keys).orderBy("session_start", "session_last")
     reach = F.max("session_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -149,7 +152,7 @@ def merge_sessions(partials: DataFrame, keys: list[str], gap_seconds: int,
     return (numbered.groupBy(*keys, "_sid")
             .agg(F.min("session_start").alias("session_start"),
                  F.max("session_last").alias("session_last"),
-                 F.sum(count_col).cast("bigint").alias(count_col))
+                 F.sum(count_col).cast("bigint").alias(count_col), *more)
             .drop("_sid"))
 
 
