@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import textarrays as ta
+from farebox.llm.tables import saved
+from farebox.operators.relational import broadcast_if_small
 
 #: Labelled documents that the text model is fitted on, and words it may know as toxic.
 MOST_LABELLED, MOST_TOXIC_WORDS = 20_000, 20_000
@@ -131,8 +133,8 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
                      batch.column(1).slice(texts.first, n), batch.column(2).slice(texts.first, n),
                      batch.column(3).slice(texts.first, n)], names=["features", "words", "quality", "toxic", "language"])
 
-    measured = rows.mapInArrow(
-        measure, "features array<double>, words array<bigint>, quality double, toxic double, language bigint").persist()
+    measured = saved(rows.mapInArrow(
+        measure, "features array<double>, words array<bigint>, quality double, toxic double, language bigint"), "measured")
     shapes = measured.select("features", "quality", "toxic").toPandas()
     n_toxic, n_clean = float((shapes.toxic > 0).sum()), float((shapes.toxic == 0).sum())
     features = np.array(shapes.features.tolist()).reshape(-1, N_FEATURES)
@@ -151,7 +153,6 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
                    .orderBy(F.desc("weight"), "word", "language").limit(MOST_TOXIC_WORDS)
                    .select("word", F.coalesce("language", F.lit(0)).alias("language"), F.col("language").isNull().alias("any"),
                            "evidence").toPandas())
-    measured.unpersist()
     start = float(np.log((n_toxic + 0.5) / (n_clean + 0.5)))
     words, languages = (toxic_words[c].to_numpy(np.int64).view(np.uint64) for c in ("word", "language"))
     return TextModel(_logistic_weights(features, shapes.quality.to_numpy(float)),
@@ -186,9 +187,9 @@ def judge_documents(docs: DataFrame, model: TextModel, levels: Sequence[str] = (
 
     chance = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), 1 / (1 + F.exp(-F.col("score.good")))))
     keys = [f"level_{i}_" for i in range(len(levels))]
-    parts = (docs.select(*[F.col(f"`{c}`").cast("string").alias(k) for c, k in zip(levels, keys)],
-                         score(F.col("text").cast("string"), _language(docs)).alias("score"))
-             .groupBy(*keys).agg(F.count("*").alias("n"), F.sum(chance).alias("good")).persist())
+    parts = docs.select(*[F.col(f"`{c}`").cast("string").alias(k) for c, k in zip(levels, keys)],
+                        score(F.col("text").cast("string"), _language(docs)).alias("score"))
+    parts = saved(parts.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(chance).alias("good")), "sites")
     overall = parts.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5
     shares = parts.select(*keys, F.lit(overall).alias("share"))
     for depth in range(1, len(keys) + 1):
@@ -197,7 +198,8 @@ def judge_documents(docs: DataFrame, model: TextModel, levels: Sequence[str] = (
         shares = shares.alias("s").join(level.alias("l"), same).select(
             *[f"s.{k}" for k in keys],
             ((F.col("good") + PRIOR_DOCUMENTS * F.col("share")) / (F.col("n") + PRIOR_DOCUMENTS)).alias("share"))
-    shift = shares.select(*keys, (_log_odds(F.col("share")) - float(np.log(overall / (1 - overall)))).alias("shift_"))
+    # Few sites go to the documents, so that no text is shuffled; many are joined by a shuffle.
+    shift = broadcast_if_small(shares.select(*keys, (_log_odds(F.col("share")) - float(np.log(overall / (1 - overall)))).alias("shift_")))
     own = docs.drop("good_chance", "toxic_chance", "kept")
     scored = own.withColumn("score_", score(F.col("text").cast("string"), _language(docs)))
     same = [F.col(f"`{c}`").cast("string").eqNullSafe(F.col(k)) for c, k in zip(levels, keys)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; bounds the size of every temporary array.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 
 _SPACES = [9, 10, 11, 12, 13, 32]
 _RANDOM = np.random.Generator(np.random.PCG64(20_240_229))
