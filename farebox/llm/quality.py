@@ -133,8 +133,9 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
                      batch.column(1).slice(texts.first, n), batch.column(2).slice(texts.first, n),
                      batch.column(3).slice(texts.first, n)], names=["features", "words", "quality", "toxic", "language"])
 
-    measured = saved(rows.mapInArrow(
-        measure, "features array<double>, words array<bigint>, quality double, toxic double, language bigint"), "measured")
+    # Bounded by ``most`` documents, so it is kept in memory, not written.
+    measured = rows.mapInArrow(
+        measure, "features array<double>, words array<bigint>, quality double, toxic double, language bigint").persist()
     shapes = measured.select("features", "quality", "toxic").toPandas()
     n_toxic, n_clean = float((shapes.toxic > 0).sum()), float((shapes.toxic == 0).sum())
     features = np.array(shapes.features.tolist()).reshape(-1, N_FEATURES)
@@ -153,6 +154,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
                    .orderBy(F.desc("weight"), "word", "language").limit(MOST_TOXIC_WORDS)
                    .select("word", F.coalesce("language", F.lit(0)).alias("language"), F.col("language").isNull().alias("any"),
                            "evidence").toPandas())
+    measured.unpersist()
     start = float(np.log((n_toxic + 0.5) / (n_clean + 0.5)))
     words, languages = (toxic_words[c].to_numpy(np.int64).view(np.uint64) for c in ("word", "language"))
     return TextModel(_logistic_weights(features, shapes.quality.to_numpy(float)),
