@@ -24,12 +24,17 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 PARAGRAPHS = set("p li td pre blockquote h1 h2 h3 h4 h5 h6".split())
 #: Share of links from which on text beside the article is a menu.
 MOST_LINKS = 0.25
-#: Words of a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Elements that hold the page or its article: their classes say how a page looks, not that they stand beside it.
+CORE = {"html", "body", "main", "article"}
+#: Whole names in a class, id or role that mark menus, notices, adverts, comments and the like.
 _ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|"
+    r"(?:(?:site|page|main|top|bottom|left|right|post|article|entry|primary|secondary|user|reader|social|cookie|related|google)[_-])*"
+    r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|"
     r"overlay|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|widget|footer|masthead|toolbar|"
     r"comments?|disqus|replies|respond|share|sharing|social|follow|newsletter|subscribe|signup|login|related|"
-    r"recommended|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+    r"recommended|complementary|contentinfo|search)"
+    r"(?:[_-](?:\d+|area|banner|bar|block|box|buttons?|container|consent|content|form|inner|items?|left|links?|list|menu|"
+    r"notice|popup|posts?|primary|right|secondary|section|slot|thread|unit|widget|wrap|wrapper))*", re.I)
 _TAG = re.compile(r"""<(?:!--(?:.*?-->|.*)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|$)|"""
                   r"""(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$))""", re.S)
 _NAMING = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
@@ -37,57 +42,101 @@ _CLOSES_PARAGRAPH = re.compile("p|div|h[1-6]|ul|ol|dl|table|section|article|bloc
 
 
 class Node:
-    """An element: its parent, points, blocks of text and how much of its text is links."""
+    """An element: its parent, points, and how much of its text is links.
 
-    __slots__ = ("name", "parent", "dropped", "points", "length", "linked")
+    ``aside`` marks menus and the like, ``dropped`` also all that lies in them; ``size``
+    counts all characters inside, and ``core`` says that an article or its title is among them.
+    """
+
+    __slots__ = ("name", "parent", "aside", "dropped", "core", "size", "points", "length", "linked")
 
-    def __init__(self, name: str, parent: Node | None, dropped: bool) -> None:
-        self.name, self.parent, self.dropped = name, parent, dropped
+    def __init__(self, name: str, parent: Node | None, aside: bool) -> None:
+        self.name, self.parent, self.aside = name, parent, aside
+        self.dropped = self.core = False
         self.points = 0.0
-        self.length = self.linked = 0
+        self.size = self.length = self.linked = 0
+
+    def lies_in(self, names: set[str]) -> bool:
+        node = self
+        while node is not None and node.name not in names:
+            node = node.parent
+        return node is not None
 
 
-def _is_aside(attributes: str) -> bool:
-    for name, value in _NAMING.findall(attributes) if attributes else ():
-        name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role"):
-            if _ASIDE.search(value):
+def _is_aside(name: str, attributes: str) -> bool:
+    for attribute, value in _NAMING.findall(attributes) if attributes else ():
+        attribute, value = attribute.lower(), value.strip("\"'")
+        if attribute in ("class", "id", "role"):
+            if name not in CORE and any(_ASIDE.fullmatch(word) for word in value.split()):
                 return True
-        elif name == "hidden" or name == "aria-hidden" and value == "true" or (
-                name == "style" and "display:none" in value.replace(" ", "").lower()):
-            return True
+        elif attribute == "hidden" or attribute == "aria-hidden" and value == "true" or (
+                attribute == "style" and "display:none" in value.replace(" ", "").lower()):
+            return name != "body"
     return False
 
 
+class Muted:
+    """An inline element that is left out, such as a share link within a sentence."""
+
+    def __init__(self, name: str) -> None:
+        self.name, self.depth, self.blocks = name, 1, 0
+
+    def ends_at(self, ending: str, name: str) -> bool:
+        """Take in a tag: whether it ends the element, or the block around it."""
+        if name == self.name:
+            self.depth += -1 if ending else 1
+        elif name not in INLINE and name not in VOID:
+            self.blocks += -1 if ending else 1
+        return self.depth == 0 or self.blocks < 0
+
+
 def text_blocks(page: str) -> list[tuple[Node, str, int]]:
-    """Blocks of text in page order: element, text and characters in links; scores the elements on the way."""
+    """The blocks of text that may belong to an article, in page order: element, text and characters in links.
+
+    Scores the elements on the way.
+    """
     root = node = Node("", None, False)
+    nodes = [root]
     blocks: list[tuple[Node, str, int]] = []
     pieces: list[str] = []
+    muted: Muted | None = None
     links = linked = at = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not node.dropped:
+        if text:
             blocks.append((node, text, min(linked, len(text))))
-            _pass_points(*blocks[-1])
+            node.size += len(text)
         linked = 0
 
     while match := _TAG.search(page, at):
-        text = page[at:match.start()]
-        pieces.append(text)
-        linked += len(text) * (links > 0)
+        if not muted:
+            text = page[at:match.start()]
+            pieces.append(text)
+            linked += len(text) * (links > 0)
         at = match.end()
         ending, name, attributes = match.group(1, 2, 3) if match[2] else match.group(4, 5, 6)
         if not name:
             continue
         name = name.lower()
-        if name == "a":
-            links = max(0, links + (-1 if ending else 1))
-        if name in INLINE and not (not ending and name not in VOID and _is_aside(attributes)):
-            if name == "br":
+        if name in RAW and not ending:
+            end = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
+            at = end.start() if end else len(page)
+        if muted:
+            if not muted.ends_at(ending, name):
+                continue
+            within = muted.depth == 0
+            muted = None
+            if within:
+                continue
+        if name in INLINE:
+            if not ending and name not in VOID and _is_aside(name, attributes):
+                muted = Muted(name)
+            elif name == "a":
+                links = max(0, links + (-1 if ending else 1))
+            elif name == "br":
                 pieces.append(" ")
             continue
         close_block()
@@ -100,15 +149,44 @@ def text_blocks(page: str) -> list[tuple[Node, str, int]]:
             continue
         if node.name == "p" and _CLOSES_PARAGRAPH.fullmatch(name) or node.name == name and name in ("li", "dt", "dd", "tr", "td"):
             node = node.parent
-        if name in RAW:
-            end = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
-            at = end.start() if end else len(page)
-            continue
-        if name not in VOID:
-            node = Node(name, node, node.dropped or name in DROPPED or _is_aside(attributes))
-    pieces.append(page[at:])
+        if name not in VOID and name not in RAW:
+            own_header = name == "header" and node.lies_in({"article", "main"})
+            node = Node(name, node, name in DROPPED and not own_header or _is_aside(name, attributes))
+            nodes.append(node)
+            node.core = name in ("article", "main", "h1") and not node.aside
+    if not muted:
+        pieces.append(page[at:])
     close_block()
-    return blocks
+    _drop_asides(nodes, blocks)
+    kept = [block for block in blocks if not block[0].dropped]
+    for block in kept:
+        _pass_points(*block)
+    return kept
+
+
+def _drop_asides(nodes: list[Node], blocks: list[tuple[Node, str, int]]) -> None:
+    """Mark what lies in asides; elements come after those around them.
+
+    One that holds most of the page's text along with an article or a title is the page's
+    frame and no aside, and so is a form if nothing would be left without it.
+    """
+    for node in reversed(nodes[1:]):
+        node.parent.size += node.size
+        node.parent.core |= node.core
+
+    def mark() -> None:
+        for node in nodes[1:]:
+            node.dropped = node.parent.dropped or node.aside
+
+    for node in nodes:
+        if node.aside and node.core and 2 * node.size > nodes[0].size:
+            node.aside = False
+    mark()
+    if all(node.dropped for node, _, _ in blocks):
+        for node in nodes:
+            if node.name == "form" and 2 * node.size > nodes[0].size:
+                node.aside = False
+        mark()
 
 
 def _pass_points(node: Node, text: str, linked: int) -> None:

@@ -1,5 +1,8 @@
 """Main text of pages: what belongs to the article, in order, and nothing around it."""
 
+import random
+import re
+
 from farebox.llm.html_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
@@ -38,3 +41,42 @@ def test_odd_pages(spark):
 
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_classes_and_frames_that_drop_no_article():
+    text = "<p>One, two, three.</p><p>Four, five, six.</p>"
+    for page in (f'<body class="single has-sidebar sidebar"><article>{text}</article>', f'<article class="post comments">{text}</article>',
+                 f'<div><span class="comments">3</span>{text}</div>', f"<body><div><form>{text}</form></div>",
+                 f'<div class="has-comments"><nav>Menu</nav>{text}</div>', f'<article>{text}</article><div id="comments"><p>{"Long, long. " * 50}'):
+        assert main_text(page) == "One, two, three.\n\nFour, five, six."
+    assert main_text('<p>One two <a class="share">Share <b>it</b></a> three<span class="ad"><div>Buy</div> four.</p><p>Five.') == "One two three\n\nFive."
+    assert main_text(f"<body><form><nav>Menu</nav><h1>Title</h1>{text}</form>") == "Title\n\nOne, two, three.\n\nFour, five, six."
+    assert main_text(f"<header>Site</header><article><header><h1>Title</h1></header>{text}</article>").startswith("Title\n\nOne")
+
+
+def _random_part(draw, texts, depth):
+    """Markup of a random part of an article; what it should give is added to ``texts``."""
+    kind = draw.choice(["p", "p", "p", "h2", "list", "div", "section", "aside", "inline"])
+    words = " ".join(draw.choice(["red", "blue,", "green", "&amp;", "<b>bold</b>", "<i>\n slanted</i>"]) for _ in range(draw.randrange(5, 30)))
+    if kind == "aside":
+        return draw.choice(['<div class="share-buttons">{}</div>', "<aside><p>{}</p></aside>", "<form>{}</form>", "<script>{}</script>",
+                            '<ul class="menu x"><li>{}</li></ul>']).format(words)
+    if kind in ("div", "section") and depth < 4:
+        inner = "".join(_random_part(draw, texts, depth + 1) for _ in range(draw.randrange(1, 5)))
+        return f'<{kind} class="part-{depth}">{inner}</{kind}>'
+    texts.append(" ".join(re.sub("</?[bi]>", "", words).replace("&amp;", "&").split()))
+    if kind == "list":
+        return f"<ul><li>{words}</ul>"
+    if kind == "inline":
+        return f'<p><a class="follow">Follow</a>{words}<span class="ads">Buy</span></p>'
+    return f"<h2>{words}</h2>" if kind == "h2" else f"<p>{words}</p>"
+
+
+def test_random_articles_are_whole():
+    draw = random.Random(12)
+    for _ in range(300):
+        texts = []
+        article = "".join(_random_part(draw, texts, 0) for _ in range(draw.randrange(3, 12)))
+        if texts:
+            page = f"<body><nav><a href='/'>Home</a></nav><article>{article}</article><footer><p>Address, phone</p></footer></body>"
+            assert main_text(page) == "\n\n".join(texts), page
