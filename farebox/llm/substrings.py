@@ -49,11 +49,12 @@ def _anchors(words: ta.Words, size: int) -> np.ndarray:
     return least
 
 
-def _anchored_runs(words: ta.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of windows and anchor of each run of windows with one anchor."""
+def _anchored_runs(words: ta.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of windows and anchor of each run of windows with one anchor, and whether the
+    anchor stands in the run more than once: only then can the run's own windows be equal."""
     least = _anchors(words, size)
     if not len(least):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     text = words.text[:len(least)]
     whole = text == words.text[size - 1:]
     new = np.ones(len(least), bool)
@@ -63,7 +64,12 @@ def _anchored_runs(words: ta.Words, size: int) -> tuple[np.ndarray, np.ndarray,
     start = np.flatnonzero(since % MOST_WINDOWS == 0)
     count = np.diff(np.append(start, len(least)))
     start, count = start[whole[start]], count[whole[start]]
-    return start, count, least[start].view(np.int64)
+    if not len(start):
+        return start, count, start, np.zeros(0, bool)
+    few = min(ANCHOR_WORDS, size)
+    places = count + size - few
+    found = ta.window_hashes(words.hash, few)[ta.ranges(start, places)] == np.repeat(least[start], places)
+    return start, count, least[start].view(np.int64), np.add.reduceat(found, np.cumsum(places) - places, dtype=np.int64) > 1
 
 
 def _repeated_in(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,15 +92,15 @@ def _list_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         for block in ta.blocks(batch.column(1)):
             words = ta.find_words(block, ta.not_space())
             begins = np.searchsorted(words.text, np.arange(len(block.offsets) - 1))
-            start, count, anchor = _anchored_runs(words, size)
+            start, count, anchor, within = _anchored_runs(words, size)
             text = words.text[start]
-            parts.append((anchor, doc_ids[block.first + text], start - begins[text], count))
+            parts.append((anchor, doc_ids[block.first + text], start - begins[text], count, within))
         if parts:
-            anchor, doc_id, start, count = (np.concatenate(x) for x in zip(*parts))
+            anchor, doc_id, start, count, within = (np.concatenate(x) for x in zip(*parts))
             earlier, several = _repeated_in(anchor)
             key = np.where(earlier, _spread(doc_id, start), anchor)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, f.type) for x, f in zip((key, several, doc_id, start.astype(np.int32),
+                [pa.array(x, f.type) for x, f in zip((key, several | within, doc_id, start.astype(np.int32),
                                                       count.astype(np.int32)), _RUN)], schema=_RUN)
 
 

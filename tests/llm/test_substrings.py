@@ -7,6 +7,7 @@ import re
 import pytest
 
 from farebox.llm import substrings
+from tests.conftest import data_dir
 
 
 def plain(docs, size):
@@ -43,3 +44,21 @@ def test_no_rows_and_no_ids(spark):
                                  "doc_id long, text string")
     assert substrings.remove_spans(docs.limit(0), substrings.repeated_spans(docs.limit(0), 2)).count() == 0
     assert {r.n_removed for r in substrings.remove_spans(docs, substrings.repeated_spans(docs, 2)).collect()} == {0}
+
+
+def test_short_texts_that_repeat_themselves(spark):
+    docs = []
+    for period in (1, 2, 5, 7, 19, 20, 21, 33):
+        for n_words in (21, 30, 39, 41, 64, 90, 200):
+            # Every text has words of its own, so that nothing repeats but within it.
+            words = [f"w{period}_{n_words}_{i % period}" for i in range(n_words)]
+            docs.append((len(docs), " ".join(["start", *words, "end"])))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = substrings.remove_spans(frame, substrings.repeated_spans(frame)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == plain(docs, 20)
+
+
+def test_real_tables_match_a_plain_search(spark):
+    frame = spark.read.parquet(f"{data_dir()}/documents.parquet")
+    found = substrings.remove_spans(frame, substrings.repeated_spans(frame)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == plain([(r.doc_id, r.text) for r in frame.collect()], 20)
