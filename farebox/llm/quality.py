@@ -187,6 +187,8 @@ def judge_documents(docs: DataFrame, model: TextModel, levels: Sequence[str] = (
         good, toxic = sharing.value.score(texts, languages.to_numpy(zero_copy_only=False).view(np.uint64))
         return pa.StructArray.from_arrays([pa.array(good), pa.array(toxic)], names=["good", "toxic"])
 
+    # Else a filter on the result would score every text a second time, in further Python workers.
+    score = score.asNondeterministic()
     chance = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), 1 / (1 + F.exp(-F.col("score.good")))))
     keys = [f"level_{i}_" for i in range(len(levels))]
     parts = docs.select(*[F.col(f"`{c}`").cast("string").alias(k) for c, k in zip(levels, keys)],
