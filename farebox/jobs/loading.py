@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -126,6 +127,73 @@ def csv_to_revenue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_revenue(spark, tables_dir, work_dir(spark, "refresh"))
 
 
+class RevenueMart:
+    """The monthly revenue mart under ``root``, kept up to date with the trip tables there.
+
+    A load changes a few pickup months.  Only these are staged and summed again, and only
+    their files are replaced: a trip's key holds its pickup time, so no other month can change.
+    """
+
+    def __init__(self, spark: SparkSession, lines: DataFrame, zones: DataFrame, root: str):
+        self.spark, self.lines, self.zones = spark, lines, M.dim_zones(zones)
+        self.root, self.path = root, f"{root}/revenue_mart"
+
+    def load(self, first_month: str | None, last_month: str | None) -> list[dt.date | None]:
+        """Load these months' files of both services and refresh the mart; returns the pickup months with new rows.
+
+        A run that was stopped between the two is made good by the next: a month is refreshed
+        whenever the trip tables hold more of it than when it was last summed.
+        """
+        held = []
+        for service in ("yellow", "green"):
+            target = f"{self.root}/{service}_trips"
+            LD.backfill(self.spark, self.lines, target, service, first_month, last_month, f"{self.root}/quarantine_{service}")
+            held.append(LD.rows_by_pickup_month(self.spark, target))
+        now = held[0].union(held[1]).groupBy("pickup_month").agg(F.sum("count").alias("count"))
+        if layout.path_exists(self.spark, self.path):
+            summed = self.spark.read.parquet(self.path).where("service_type IS NULL").select(
+                F.col("month").cast("date"), "total_monthly_trips")
+            now = now.join(summed, now["pickup_month"].eqNullSafe(summed["month"]) & (now["count"] == summed["total_monthly_trips"]),
+                           "left_anti")
+        touched = {r[0]: r[1] for r in now.collect()}  # one row per month
+        if touched:
+            self._refresh(touched)
+        return list(touched)
+
+    def _refresh(self, months: dict[dt.date | None, int]) -> None:
+        raw = {service: LD.raw_from_loaded(LD.read_months(
+            self.spark, f"{self.root}/{service}_trips", LD.database_layout(service), list(months)), service)
+            for service in ("yellow", "green")}
+        revenue = M.monthly_zone_revenue(M.fact_trips(M.stage_green(raw["green"]), M.stage_yellow(raw["yellow"]), self.zones))
+        # A row without service holds the number of loaded rows that each month was summed from.
+        marks = self.spark.createDataFrame(list(months.items()), "month date, total_monthly_trips long")
+        rows = revenue.withColumn("month", F.to_date("revenue_month")).unionByName(marks, allowMissingColumns=True)
+        (rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(self.path))
+
+    def read(self) -> DataFrame:
+        """One row per zone name, month and service."""
+        return self.spark.read.parquet(self.path).where("service_type IS NOT NULL").drop("month")
+
+
+def refresh_touched_months(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+    """The revenue mart after one more month of files (default: the latest) is loaded.
+
+    ``refreshed`` marks the months that the load touched; the others' files stay as they were.
+    """
+    lines = _lines(spark, tables_dir)
+    delivered = sorted(r[0] for r in lines.select(L.file_month()).distinct().collect() if r[0])
+    month = month or delivered[-1]
+    mart = RevenueMart(spark, lines, read_table(spark, tables_dir, "taxi_zones"), work_dir(spark, "revenue_mart"))
+    earlier = [m for m in delivered if m < month]
+    if earlier:
+        mart.load(earlier[0], earlier[-1])
+    touched = mart.load(month, month)
+    revenue_month = F.to_date("revenue_month")
+    refreshed = F.when(revenue_month.isNull(), None in touched).otherwise(revenue_month.isin([m for m in touched if m]))
+    return mart.read().withColumn("refreshed", refreshed)
+
+
 def normalize_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file of each service cast to its schema, one folder per month.
 

@@ -28,6 +28,7 @@ from farebox.sources.tables import read_table, table_path
 from farebox.streaming import codecs as K
 from farebox.streaming import topics as TP
 from farebox.streaming import windows as WN
+from farebox.streaming import distinct as DS
 from farebox.streaming.changelog import Changelog
 from farebox.streaming.sinks import (BatchFolders, DayTable, MergedTable, RunningMax, latest_by_key,
                                      one_at_a_time, run_stream, sum_by_key)
@@ -368,6 +369,19 @@ def rides_topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_rides(rp).read(spark).drop("batch_id")
 
 
+def live_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different trips on the ride topic per hour of record time and since its start.
+
+    A trip is a vendor and a pickup time, however often it is sent.  The numbers of trips are
+    within 2 % of the exact ones; those of messages are exact.
+    """
+    rp = Replay(spark, tables_dir, "distinct_trips", "rides")
+    trip = ["VendorID", "tpep_pickup_datetime"]
+    merged = _partials_job(rp, K.decode_rides(rp.stream()), lambda b: DS.hourly_sketches(b, trip), DS.merge_sketches,
+                           keep=F.col(trip[0]).isNotNull() & F.col(trip[1]).isNotNull())
+    return DS.distinct_so_far(merged.read(spark))
+
+
 ZONE_REVENUE = "zone string, window_start timestamp_ntz, trips bigint, revenue double, closed boolean"
 
 

@@ -16,6 +16,7 @@ from farebox.jobs import streams as S
 from farebox.schemas import MESSAGE_SCHEMA
 from farebox.session import checkpoint_root
 from farebox.streaming import codecs as K
+from farebox.streaming import distinct as DS
 from farebox.streaming import topics as TP
 from tests.conftest import data_dir
 
@@ -115,3 +116,32 @@ def test_only_whole_json_objects_are_decoded(spark):
     texts = ['{"a":1}', ' {"a":1} ', "{}", '{"a":1}] x', '{"a":1} x', '{"a":1},{"a":2}', '[{"a":1}]', '{"a":1}]', "", None, "1"]
     rows = K.with_json_object(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string"))
     assert sorted(r.i for r in rows.where(F.col("doc").isNotNull()).collect()) == [0, 1, 2]
+
+
+def test_distinct_trips_in_any_batches(spark):
+    """Trips return in later hours, and one batch brings an early hour late."""
+    draw = random.Random(8)
+    rows = [(NOON + dt.timedelta(minutes=draw.randrange(4000)), str(draw.randrange(3)), NOON + dt.timedelta(seconds=draw.randrange(900)))
+            for _ in range(6000)]
+    parts = None
+    for i in range(4):
+        frame = spark.createDataFrame(rows[i::4], "timestamp timestamp, VendorID string, pickup timestamp_ntz")
+        part = DS.hourly_sketches(frame, ["VendorID", "pickup"])
+        parts = part if parts is None else DS.merge_sketches(parts.unionByName(part))
+    found = sorted(DS.distinct_so_far(parts).collect())
+    hours = sorted({t.replace(minute=0) for t, _, _ in rows})
+    assert len(found) == len(hours)
+    for row, hour in zip(found, hours):
+        inside = [r for r in rows if r[0].replace(minute=0) == hour]
+        exact = len({r[1:] for r in inside}), len({r[1:] for r in rows if r[0].replace(minute=0) <= hour})
+        assert row.messages == len(inside)
+        assert all(abs(a - b) <= max(1, 0.02 * b) for a, b in zip((row.distinct_trips, row.distinct_so_far), exact))
+
+
+def test_distinct_trips_of_the_topic(spark):
+    rides = K.decode_rides(spark.read.parquet(f"{data_dir()}/broker_messages.parquet").where("topic = 'rides'")).where(
+        "ok AND VendorID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL")
+    found = S.live_distinct_trips(spark, data_dir()).collect()
+    assert sum(r.messages for r in found) == rides.count()
+    exact = rides.select("VendorID", "tpep_pickup_datetime").distinct().count()
+    assert abs(max(r.distinct_so_far for r in found) - exact) <= max(1, 0.02 * exact)

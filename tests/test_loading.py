@@ -13,13 +13,13 @@ import uuid
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import month_range
-from farebox.jobs.loading import load_csv_folder
+from farebox.jobs.loading import RevenueMart, load_csv_folder, refresh_revenue
 from farebox.operators import layout
 from farebox.plans import loading as LD
 from farebox.sources import csv_lines as L
 from farebox.sources.files import read_numbered_lines
 from farebox.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,"
           "RatecodeID,store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,"
@@ -144,6 +144,34 @@ def test_refreshing_again_leaves_the_mart_unchanged(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first), key=str)
 
 
+def test_only_touched_months_of_the_mart_are_refreshed(spark):
+    """Late trips and trips without a pickup time refresh their own month; a second load changes nothing."""
+    lines = read_table(spark, data_dir("odd"), "trip_csv_lines")
+    zones = read_table(spark, data_dir("odd"), "taxi_zones")
+    months = sorted(r[0] for r in lines.select(L.file_month()).distinct().collect() if r[0])
+    root = scratch(spark, "mart")
+    mart = RevenueMart(spark, lines, zones, root)
+
+    def files():
+        return {name: os.stat(os.path.join(folder, name)).st_mtime_ns for folder, _, names in os.walk(mart.path.removeprefix("file:"))
+                for name in names if "month=" in folder and name.endswith(".parquet")}
+
+    mart.load(months[0], months[-3])
+    # As if a run had been stopped after its load.
+    for service in ("yellow", "green"):
+        LD.backfill(spark, lines, f"{root}/{service}_trips", service, months[-2], months[-2])
+    assert mart.load(months[-2], months[-2])
+    before = files()
+    touched = mart.load(months[-1], months[-1])
+    assert touched and files() != before
+    kept = before.items() & files().items()
+    assert len(before) - len(kept) <= len(touched)
+    after = files()
+    assert mart.load(months[-1], months[-1]) == [] and files() == after
+    whole = refresh_revenue(spark, data_dir("odd"), scratch(spark, "whole"))
+    assert_same_rows(rows_of_spark(mart.read().select(*whole.columns)), rows_of_spark(whole))
+
+
 def write_csv(folder, name, lines):
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/{name}", "w") as file:

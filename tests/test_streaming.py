@@ -157,6 +157,20 @@ def test_changelog_sink_over_batches_with_a_replay_and_snapshots(spark):
     assert ranged.exceptAll(whole).count() == 0 and whole.exceptAll(ranged).count() == 0
 
 
+def test_changelog_counts_follow_record_time_in_any_batches(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice("778"), "{}", o % 2, o, BASE + dt.timedelta(seconds=o // 3)) for o in range(60)]
+    decoded = K.decode_rides(messages(spark, rows))
+    places = draw.sample(range(60), 60)
+    sink = Changelog(scratch(spark, "changelog-late"), compact_every=2)
+    for batch_id, part in enumerate([places[:25], places[25:30], [], places[30:]]):
+        for _ in range(1 + (batch_id == 1)):  # the second batch is replayed
+            sink.write(decoded.where(F.col("offset").isin(part)), batch_id)
+    got, whole = sink.read(spark), count_changelog(decoded)
+    assert got.count() == 60
+    assert got.exceptAll(whole).count() == 0
+
+
 def test_changelog_stream_equals_batch_on_the_topic(spark):
     msgs = S.read_table(spark, data_dir(), "broker_messages").where("topic = 'rides'")
     decoded = K.decode_rides(msgs).where(F.col("ok") & F.col("key_text").isNotNull())
