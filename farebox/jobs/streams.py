@@ -30,6 +30,7 @@ from farebox.streaming import topics as TP
 from farebox.streaming import windows as WN
 from farebox.streaming import distinct as DS
 from farebox.streaming.changelog import Changelog
+from farebox.streaming.lateness import behind_watermark
 from farebox.streaming.sinks import (BatchFolders, DayTable, MergedTable, RunningMax, latest_by_key,
                                      one_at_a_time, run_stream, sum_by_key)
 
@@ -120,6 +121,33 @@ def _touched_totals(merged: MergedTable, part: DataFrame, keys: list[str]) -> Da
     return recent.join(touched, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
 
 
+class CurrentWindows:
+    """A table with one current row per key and window, ``closed`` once no more messages are expected.
+
+    A window is closed when the latest event is ``delay_seconds`` past its end; a later message
+    still corrects it.  Each batch rewrites only the days that it changes or closes windows on.
+    """
+
+    def __init__(self, root: str, merged: MergedTable, delay_seconds: int):
+        self.merged, self.delay = merged, dt.timedelta(seconds=delay_seconds)
+        self.latest = RunningMax(f"{root}/latest")
+        self.table = DayTable(f"{root}/current", "window_start")
+
+    def update(self, part: DataFrame, newest: dt.datetime | None, batch_id: int) -> None:
+        """Take in a batch: its windows (already among the merged partials) and its largest event time."""
+        before, now = self.latest.advance(part.sparkSession, batch_id, newest)
+        if now is None:
+            return
+        totals = self.merged.read(part.sparkSession)
+        end = F.col("window_end").cast("timestamp_ntz")
+        newly = end <= now - self.delay
+        if before:
+            newly = newly & (end > before - self.delay)
+        day = F.to_date("window_start").alias("day")
+        days = [r.day for r in part.select(day).union(totals.where(newly).select(day)).distinct().collect()]
+        self.table.replace(totals.withColumn("closed", end <= now - self.delay), days)
+
+
 # --------------------------------------------------------------------------
 # delimited rides (topic rides_csv)
 # --------------------------------------------------------------------------
@@ -264,7 +292,8 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride messages per message key in 10-second tumbling windows of record time.
 
     Each micro-batch also publishes the new totals of the windows it
-    touched to the ``location_counts`` topic.
+    touched to the ``location_counts`` topic.  The kept table marks windows as closed
+    5 seconds after their end.
     """
     rp = Replay(spark, tables_dir, "location_window_counts", "rides")
     keys = ["key", "window_start", "window_end"]
@@ -272,6 +301,7 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = rp.table("quarantine")
     published = rp.table("location_counts")
     merged = MergedTable(partials, _summed(keys, ["count"]), cluster_by=["window_start"])
+    current = CurrentWindows(rp.root, merged, delay_seconds=5)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -290,10 +320,11 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "window_end": F.col("window_end").cast("string"),
                           "count": F.col("count")}).alias("value"),
             "window_start"), batch_id)
+        current.update(part, good.agg(F.max("timestamp").cast("timestamp_ntz")).first()[0], batch_id)
         batch.unpersist()
 
     run_stream(K.decode_rides(rp.stream()), rp.checkpoint, handle)
-    return merged.read(spark).select("key", "window_start", "window_end", "count")
+    return current.table.read(spark, "key string, window_start timestamp, window_end timestamp, count bigint, closed boolean").drop("closed")
 
 
 def vendor_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -754,48 +785,39 @@ def land_test_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark, "test_data int, event_timestamp timestamp").drop("batch_id")
 
 
-def minute_hits_per_test_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test events per one-minute event-time window and test value (upserted table)."""
-    rp = Replay(spark, tables_dir, "minute_hits", "test_events")
-    merged = _partials_job(
-        rp, K.decode_test_events(rp.stream()),
-        lambda b: WN.window_counts(b, "event_timestamp", ["test_data"], "1 minute", None,
-                                   "num_hits").drop("window_end"),
-        _summed(["window_start", "test_data"], ["num_hits"]),
-        keep=F.col("event_timestamp").isNotNull() & F.col("test_data").isNotNull())
-    return merged.read(spark)
-
-
-def late_events_dropped(spark: SparkSession, tables_dir: str, delay_seconds: int = 1,
-                        window: str = "1 minute", slices: int = 8) -> DataFrame:
-    """Messages a watermarked one-minute window job would discard as too late.
-
-    The topic is replayed in ``slices`` arrival batches.  Spark moves the
-    watermark after each batch to the largest event time seen minus the
-    delay, and drops an arriving row when the end of its window is not after
-    the watermark of the batch before (late rows are judged one batch behind
-    state eviction).  Each dropped message is listed with that watermark.
-    """
-    rp = Replay(spark, tables_dir, "late_events", "test_events", slices=slices)
-    late = rp.table("late")
-    progress = rp.table("progress")
+def keep_minute_hits(rp: Replay, max_files: int | None = None) -> DayTable:
+    """Keep the number of test events per minute and value up to date; returns the table, one row for each."""
+    partials, quarantine = rp.table("partials"), rp.table("quarantine")
+    merged = MergedTable(partials, _summed(["window_start", "window_end", "test_data"], ["num_hits"]), cluster_by=["window_start"])
+    current = CurrentWindows(rp.root, merged, delay_seconds=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        good = batch.where(F.col("ok") & F.col("event_timestamp").isNotNull())
-        prior = (progress.read(spark, "max_event_time timestamp")
-                 .where(F.col("batch_id") < batch_id - 1))
-        wm = prior.agg((F.max("max_event_time") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
-                       .alias("watermark"))
-        w_end = F.window("event_timestamp", window).end
-        rows = good.withColumn("watermark", wm.scalar())
-        late.write(rows.where(F.col("watermark").isNotNull() & (w_end <= F.col("watermark")))
-                   .select("topic", "partition", "offset", "timestamp", "test_data",
-                           "event_timestamp", w_end.alias("window_end"), "watermark"), batch_id)
-        progress.write(good.agg(F.max("event_timestamp").alias("max_event_time")), batch_id)
+        good, bad = K.split_decoded(batch, F.col("ok"))
+        quarantine.write(bad, batch_id)
+        good = good.where(F.col("event_timestamp").isNotNull() & F.col("test_data").isNotNull())
+        part = WN.window_counts(good, "event_timestamp", ["test_data"], "1 minute", None, "num_hits")
+        partials.write(part, batch_id)
+        current.update(part, good.agg(F.max("event_timestamp").cast("timestamp_ntz")).first()[0], batch_id)
         batch.unpersist()
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            merged.compact(rp.spark)
+
+    run_stream(K.decode_test_events(rp.stream(max_files=max_files)), rp.checkpoint, handle)
+    return current.table
+
+
+MINUTE_HITS = "window_start timestamp, test_data int, num_hits bigint, closed boolean"
+
+
+def minute_hits_per_test_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test events per one-minute event-time window and test value (upserted table)."""
+    return keep_minute_hits(Replay(spark, tables_dir, "minute_hits", "test_events")).read(spark, MINUTE_HITS).drop("closed")
+
 
-    run_stream(K.decode_test_events(rp.stream(max_files=1)), rp.checkpoint, handle)
-    return late.read(spark, "topic string, partition int, offset long, timestamp timestamp, "
-                            "test_data int, event_timestamp timestamp, window_end timestamp, "
-                            "watermark timestamp").drop("batch_id")
+def late_events_dropped(spark: SparkSession, tables_dir: str, delay_seconds: int = 1, window: str = "1 minute") -> DataFrame:
+    """Test events that arrive after their one-minute window has closed, with the watermark in force at each."""
+    messages = read_table(spark, tables_dir, "broker_messages").where("topic = 'test_events'")
+    events = K.decode_test_events(messages).where(F.col("ok") & F.col("event_timestamp").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "test_data", "event_timestamp")
+    return behind_watermark(events, "event_timestamp", window, delay_seconds)

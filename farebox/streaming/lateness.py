@@ -82,3 +82,17 @@ def late_message_share(messages: DataFrame, ranges: int | None = None) -> DataFr
         F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p90_lag_seconds"),
         F.col("_q")[2].alias("p99_lag_seconds"), "max_lag_seconds",
     ).orderBy("topic", "arrival_hour")
+
+
+def behind_watermark(events: DataFrame, time_col: str, window: str, delay_seconds: int, ranges: int | None = None) -> DataFrame:
+    """Messages whose window had closed when they arrived, with its ``window_end`` and the ``watermark`` then in force.
+
+    The watermark at a message is the largest event time that arrived before it, less the delay;
+    a window is closed once the watermark has reached its end.  ``events`` are the messages of one
+    topic with an event time, in the order of (timestamp, partition, offset).
+    """
+    timed = events.withColumns({"_arrival": F.unix_micros("timestamp"), "_event": F.unix_micros(time_col)})
+    ordered = max_before(timed, "topic", ["_arrival", "partition", "offset"], "_event", out="_latest", ranges=ranges)
+    watermark = F.timestamp_micros(F.col("_latest") - delay_seconds * 1_000_000)
+    judged = ordered.withColumns({"window_end": F.window(time_col, window).end, "watermark": watermark})
+    return judged.where("window_end <= watermark").drop("_arrival", "_event", "_latest")

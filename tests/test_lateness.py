@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from farebox.operators.prefix import count_before, max_before
 from farebox.schemas import MESSAGE_SCHEMA
 from farebox.sources.tables import read_table
-from farebox.streaming.lateness import late_message_share
+from farebox.streaming.lateness import behind_watermark, late_message_share
 from tests.conftest import data_dir
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -198,3 +198,19 @@ def test_late_message_share_on_the_message_table(spark, scale):
         r["timestamp"] = r["timestamp"].astimezone(dt.timezone.utc)
     result = late_message_share(messages, ranges=5).collect()
     assert_report(result, brute_force_report(rows))
+
+
+def test_events_behind_the_watermark_one_by_one(spark):
+    draw = random.Random(2)
+    start = dt.datetime(2020, 1, 1)
+    rows = [("t", i % 2, i, start + dt.timedelta(seconds=i // 2), start + dt.timedelta(seconds=i * 2 - draw.randrange(200)))
+            for i in range(300)]
+    events = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, at timestamp")
+    wanted, latest = set(), None
+    for _, _, offset, _, at in sorted(rows, key=lambda r: (r[3], r[1], r[2])):
+        end = at.replace(second=0) + dt.timedelta(minutes=1)
+        if latest and end <= latest - dt.timedelta(seconds=1):
+            wanted.add((offset, end, latest - dt.timedelta(seconds=1)))
+        latest = max(latest or at, at)
+    late = behind_watermark(events, "at", "1 minute", 1, ranges=5)
+    assert wanted and {(r.offset, r.window_end, r.watermark) for r in late.collect()} == wanted

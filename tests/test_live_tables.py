@@ -145,3 +145,25 @@ def test_distinct_trips_of_the_topic(spark):
     assert sum(r.messages for r in found) == rides.count()
     exact = rides.select("VendorID", "tpep_pickup_datetime").distinct().count()
     assert abs(max(r.distinct_so_far for r in found) - exact) <= max(1, 0.02 * exact)
+
+
+def test_minute_hits_have_one_current_row_per_minute_and_value(spark, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    rp = replay(spark, "test_events")
+
+    def event(second, value=1):
+        at = int((NOON + dt.timedelta(seconds=second)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return json.dumps({"test_data": value, "event_timestamp": at})
+
+    # Values, and the rows afterwards: minute, value, hits, closed.
+    steps = [([event(5), event(50), "torn"], [(0, 1, 2, False)]),
+             ([event(60.9), event(7, 2)], [(0, 1, 2, False), (0, 2, 1, False), (1, 1, 1, False)]),
+             ([event(61.5)], [(0, 1, 2, True), (0, 2, 1, True), (1, 1, 2, False)]),
+             ([event(1)], [(0, 1, 3, True), (0, 2, 1, True), (1, 1, 2, False)])]
+    sent = 0
+    for values, wanted in steps:
+        publish(rp, values, sent)
+        sent += len(values)
+        table = S.keep_minute_hits(rp)
+        assert sorted(((r.window_start - NOON).seconds // 60, r.test_data, r.num_hits, r.closed)
+                      for r in table.read(spark, S.MINUTE_HITS).collect()) == wanted

@@ -347,26 +347,6 @@ def test_multi_batch_stream_with_compaction_equals_batch(spark, monkeypatch):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_late_events_are_exactly_what_spark_drops(spark):
-    """Spark's own watermarked window count over the same arrival slices
-    counts every decodable event except the ones listed as late."""
-    slices = 8
-    late = S.late_events_dropped(spark, data_dir(), delay_seconds=1, slices=slices)
-    rp = S.Replay(spark, data_dir(), "native_late", "test_events", slices=slices)
-    events = (K.decode_test_events(rp.stream(max_files=1))
-              .where(F.col("ok") & F.col("event_timestamp").isNotNull()))
-    counts = WN.stateful_window_counts(events, "event_timestamp", [], "1 minute", "1 second")
-    out = BatchFolders(f"{rp.root}/native")
-    run_stream(counts, rp.checkpoint, out.write, output_mode="update")
-    native = out.read(spark).groupBy("window_start").agg(F.max("count").alias("count"))
-    msgs = S.read_table(spark, data_dir(), "broker_messages").where("topic = 'test_events'")
-    all_events = K.decode_test_events(msgs).where(F.col("ok") & F.col("event_timestamp").isNotNull())
-    kept = all_events.join(late.select("partition", "offset"), ["partition", "offset"], "left_anti")
-    expected = WN.window_counts(kept, "event_timestamp", [], "1 minute").select("window_start", "count")
-    assert late.count() > 0
-    assert native.exceptAll(expected).count() == 0 and expected.exceptAll(native).count() == 0
-
-
 def test_reading_from_latest_skips_what_was_already_published(spark):
     consumed = S.read_topic_from_latest(spark, data_dir())
     rides = S.read_table(spark, data_dir(), "broker_messages").where("topic = 'rides'")
