@@ -142,7 +142,8 @@ class MergedTable:
     def _latest_snapshot(self, spark: SparkSession, below: int | None = None):
         if not path_exists(spark, self.snapshots):
             return None
-        marks = spark.read.parquet(self.snapshots).select("upto").distinct()
+        # With a schema given, a snapshot that was never finished reads as empty.
+        marks = spark.read.schema("upto int").parquet(self.snapshots).distinct()
         if below is not None:
             marks = marks.where(F.col("upto") < below)
         marks = marks.agg(F.max("upto").alias("upto")).first()

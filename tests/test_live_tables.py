@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
 import uuid
 
@@ -18,6 +19,7 @@ from farebox.session import checkpoint_root
 from farebox.streaming import codecs as K
 from farebox.streaming import distinct as DS
 from farebox.streaming import topics as TP
+from farebox.streaming.sinks import BatchFolders, MergedTable, sum_by_key
 from tests.conftest import data_dir
 
 NOON = dt.datetime(2019, 10, 1, 12)
@@ -167,3 +169,14 @@ def test_minute_hits_have_one_current_row_per_minute_and_value(spark, monkeypatc
         table = S.keep_minute_hits(rp)
         assert sorted(((r.window_start - NOON).seconds // 60, r.test_data, r.num_hits, r.closed)
                       for r in table.read(spark, S.MINUTE_HITS).collect()) == wanted
+
+
+def test_an_unfinished_snapshot_is_ignored(spark):
+    root = f"{checkpoint_root(spark)}/tests/snapshots-{uuid.uuid4().hex[:8]}"
+    table = MergedTable(BatchFolders(root), lambda df: sum_by_key(df, ["k"], ["n"]))
+    table.partials.write(spark.createDataFrame([(1, 2)], "k int, n long"), 0)
+    os.makedirs(f"{table.snapshots.removeprefix('file:')}/upto=0/_temporary")
+    assert table.read(spark).collect() == [(1, 2)]
+    table.partials.write(spark.createDataFrame([(1, 3)], "k int, n long"), 1)
+    assert table.compact(spark) == 1
+    assert table._latest_snapshot(spark) == 1 and table.read(spark).collect() == [(1, 5)]
