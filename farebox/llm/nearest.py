@@ -3,8 +3,9 @@
 A vector is rotated at random twice and hashed to the pair of signed axes it
 lies nearest to, so close vectors often share a bucket.  Each query also looks
 into the next nearest pairs, in several tables with other rotations, and what it
-finds there is ranked by exact distance.  The larger the table, the smaller the
-share of it that a query looks into: near neighbours lie closer there.
+finds there is ranked by exact distance.  How far it looks depends on the
+distance of the rows that a first short look finds, not on the number of rows:
+the closer they lie, the fewer pairs can hold a closer one.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from farebox.llm.tables import saved
 from farebox.operators.relational import broadcast_if_small
 
 N_TABLES = 16
-#: A query looks into PROBED / rows ** SHRINKING of each table's buckets: 2.5 % with 2,000 rows, 0.4 % with a million.
-PROBED, SHRINKING = 0.24, 0.3
+#: Tables and pairs of axes of the first look; queries that find too few near rows take the second number of pairs.
+FIRST_TABLES, FIRST_PAIRS, MORE_PAIRS = 4, 32, 256
+#: A pair is looked into if the query misses it by at most REACH * distance ** 4 (squared; in lengths of the query).
+#: The fourth power keeps the recall level between 500 and 50,000 rows.
+REACH = 0.021
 #: Vectors of one bucket compared in one task at most; larger buckets are dealt to several.
 SLICE_ROWS = 20_000
 
@@ -59,11 +63,11 @@ def _matrices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, flat[begins[rows][:, None] + np.arange(length)]
 
 
-def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stored(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
     """Each row once per table: its first axis is the bucket, its second the place there."""
     for batch in batches:
         for rows, vectors in _matrices(batch):
-            for table in range(N_TABLES):
+            for table in range(tables):
                 first, second = axis_lengths(vectors, 2 * table), axis_lengths(vectors, 2 * table + 1)
                 bucket = (vectors.shape[1] * N_TABLES + table) * first.shape[1] + first.argmax(axis=1)
                 yield pa.RecordBatch.from_arrays(
@@ -71,24 +75,41 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["id", "vector", "bucket", "place"])
 
 
-def _probed(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    """Each query once per table and first axis that it looks into, with the second axes there."""
+def missed_by(vectors: np.ndarray, table: int) -> Iterator[np.ndarray]:
+    """For each vector, how far every pair of axes is from being its nearest: squared, in lengths of the vector."""
+    first, second = axis_lengths(vectors, 2 * table), axis_lengths(vectors, 2 * table + 1)
+    for a, b in zip(first, second):
+        yield (((a.max() - a) ** 2)[:, None] + ((b.max() - b) ** 2)[None, :]) / ((a ** 2).sum() / 2)
+
+
+def reach(distance: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The most by which a pair may be missed, if it is to hold rows within this distance of the vector."""
+    return REACH * (distance / np.sqrt((vectors ** 2).sum(axis=1))) ** 4
+
+
+def _probed(batches: Iterator[pa.RecordBatch], tables: int, count: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Each query once per table and first axis that it looks into, with the second axes there.
+
+    It looks into the ``count`` nearest pairs or, without a count, into those within reach of its ``distance``.
+    """
     for batch in batches:
         for rows, vectors in _matrices(batch):
-            for table in range(N_TABLES):
+            limits = reach(batch.column(2).to_numpy(zero_copy_only=False)[rows], vectors) if count is None else rows
+            for table in range(tables):
                 again, buckets, places = [], [], []
-                first, second = axis_lengths(vectors, 2 * table), axis_lengths(vectors, 2 * table + 1)
-                n_axes = first.shape[1]
-                count = min(n_axes ** 2, max(1, round(share * n_axes ** 2)))
-                for row, a, b in zip(rows.tolist(), first, second):
-                    missed = ((a.max() - a) ** 2)[:, None] + ((b.max() - b) ** 2)[None, :]
-                    pairs = np.sort(np.argpartition(missed.ravel(), count - 1)[:count])
+                for row, limit, missed in zip(rows.tolist(), limits, missed_by(vectors, table)):
+                    n_axes = len(missed)
+                    if count is None:
+                        pairs = np.flatnonzero(missed <= limit)
+                    else:
+                        most = min(count, missed.size)
+                        pairs = np.sort(np.argpartition(missed.ravel(), most - 1)[:most])
                     axes, begins = np.unique(pairs // n_axes, return_index=True)
                     again += [row] * len(axes)
                     buckets.append((vectors.shape[1] * N_TABLES + table) * n_axes + axes)
                     places += np.split(pairs % n_axes, begins[1:])
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.take(pa.array(again)) for c in batch.columns), pa.array(np.concatenate(buckets)),
+                    [*(batch.column(c).take(pa.array(again)) for c in (0, 1)), pa.array(np.concatenate(buckets)),
                      pa.array(places, pa.list_(pa.int64()))], names=["id", "vector", "bucket", "places"])
 
 
@@ -124,8 +145,9 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Data
     take no part, nor do rows without an id; vectors are compared only with
     those of equal length.  Of equal vectors only the k + 1 with the smallest
     ids can be an answer, so the others leave first; that bounds what copies add
-    to a bucket.  A query for which the tables find fewer than k is compared
-    with every row.  Other columns are ignored.
+    to a bucket.  A query is compared with every row if its first look doesn't find
+    k rows closer than vectors at a right angle to it: directions don't tell its
+    neighbours then.  Other columns are ignored.
     """
     usable = ("id IS NOT NULL AND size(vector) > 0 AND exists(vector, x -> x <> 0) AND "
               "forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
@@ -149,19 +171,35 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Data
     rows = saved(prepared(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"),
                  "vectors")
     asked = saved(prepared(queries), "queries")
-    share = PROBED / max(1, rows.count()) ** SHRINKING
     columns = "id bigint, vector array<double>, bucket bigint"
-    found = saved(search(asked.mapInArrow(lambda b: _probed(b, share), f"{columns}, places array<bigint>"),
-                         rows.mapInArrow(_stored, f"{columns}, place bigint")), "found")
-    few = asked.join(found.groupBy(F.col("query_id").alias("id")).agg(F.countDistinct("vec_id").alias("n")), "id", "left").where(
-        F.coalesce("n", F.lit(0)) < k)
+    nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
+
+    def look(some: DataFrame, tables: int, count: int | None = None) -> DataFrame:
+        return search(some.mapInArrow(lambda b: _probed(b, tables, count), f"{columns}, places array<bigint>"),
+                      rows.mapInArrow(lambda b: _stored(b, tables), f"{columns}, place bigint"))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+
+    def with_distance(some: DataFrame, found: DataFrame) -> DataFrame:
+        """Queries whose k-th row found lies closer than vectors at a right angle, with its distance."""
+        last = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("distance"))
+        return some.join(last, "id").select("id", "vector", "distance").where(
+            "distance * distance < 2 * aggregate(vector, 0D, (sum, x) -> sum + x * x)")
+
+    first = saved(ranked(look(asked, FIRST_TABLES, FIRST_PAIRS)), "found")
+    near = saved(with_distance(asked, first), "near")
+    far = asked.join(near, "id", "left_anti")
+    if not far.isEmpty():
+        more = saved(ranked(look(far, FIRST_TABLES, MORE_PAIRS)), "found")
+        first, near = first.union(more), saved(near.union(with_distance(far, more)), "near")
+        far = asked.join(near, "id", "left_anti")
+    found = look(near, N_TABLES)
     length = F.size("vector").cast("bigint").alias("bucket")
     place = F.lit(0).cast("bigint")
-    rest = search(few.select("id", "vector", length, F.array(place).alias("places")),
+    rest = search(far.select("id", "vector", length, F.array(place).alias("places")),
                   rows.select("id", "vector", length, place.alias("place")))
-    nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.union(rest).distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return ranked(first.drop("rank").union(found).union(rest)).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Nearest vectors: exact distances and order, and recall against brute force."""
 
+from statistics import NormalDist
+
 import numpy as np
 
-from farebox.llm.nearest import N_TABLES, PROBED, SHRINKING, nearest_vectors
+from farebox.llm.nearest import N_TABLES, missed_by, nearest_vectors, reach
 
 
 def test_recall_and_exact_scores(spark):
@@ -34,8 +36,27 @@ def test_odd_and_few_rows(spark):
     assert nearest_vectors(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_far_rows_change_nothing(spark):
+    """However many rows lie far away, a query finds the same neighbours."""
+    vectors = np.random.default_rng(5).normal(size=(10000, 64))
+    vectors[1500:] *= 10
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    queries = frame.where("vec_id < 1500 AND vec_id % 10 = 0")
+    alone = sorted(nearest_vectors(queries, frame.where("vec_id < 1500"), 5).collect())
+    assert len(alone) == 750
+    assert sorted(nearest_vectors(queries, frame, 5).collect()) == alone
+
+
 def test_queries_look_into_less_of_larger_tables():
-    """Share of the buckets that a query looks into, all tables together."""
-    probed = [N_TABLES * PROBED / rows ** SHRINKING for rows in (2e5, 1e6, 1e9)]
+    """Share of the buckets that a query looks into, all tables together, where rows lie in random directions."""
+    queries = np.random.default_rng(6).normal(size=(40, 64))
+    queries /= np.sqrt((queries ** 2).sum(axis=1))[:, None]
+    sizes = (2e5, 4e5, 1e6, 1e9)
+    probed = []
+    for rows in sizes:
+        tenth = np.sqrt(2 - 2 * NormalDist().inv_cdf(1 - 10 / rows) / 8)  # distance of the tenth nearest of so many rows
+        limits = reach(np.full(40, tenth), queries)
+        probed.append(sum(np.mean([(m <= most).mean() for m, most in zip(missed_by(queries, table), limits)])
+                          for table in range(N_TABLES)))
     assert probed[0] < 0.1 and probed == sorted(probed, reverse=True)
-    assert 2 ** (2 - SHRINKING) < 3.5  # work for twice the rows and queries
+    assert 4 * probed[1] / probed[0] < 3.5  # work for twice the rows and queries
