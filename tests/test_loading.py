@@ -222,3 +222,33 @@ def test_months_without_lines_add_nothing(spark):
     assert LD.read_loaded(spark, target, LD.database_layout("yellow")).count() == 0
     assert LD.load_month(spark, lines, target, "yellow", "2020-01").target_rows == 1
     assert LD.backfill(spark, lines, target, "yellow", "2020-05", "2020-07").target_rows == 1
+
+
+def test_a_load_keeps_its_lines_before_it_compares_them(spark, monkeypatch):
+    """Whatever reads lines that aren't kept yet parses them once more."""
+    compared, cached = [], lambda: {r.id() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.isCached()}
+    before, not_held = cached(), LD.not_held
+
+    def spy(spark, source, *args, **named):
+        compared.append((len(cached() - before), source._jdf.queryExecution().optimizedPlan().toString()))
+        return not_held(spark, source, *args, **named)
+
+    monkeypatch.setattr(LD, "not_held", spy)
+    LD.backfill(spark, lines_df(spark, [GOOD, "torn"]), scratch(spark, "kept"), "yellow", None, None)
+    [(kept, plan)] = compared
+    assert kept == 1
+    assert "InMemoryRelation" in plan and "Join" not in plan.split("InMemoryRelation")[0]
+
+
+def test_loads_of_trips_without_times_vendor_or_zones(spark):
+    """Trips that share a fingerprint count as one trip, also where one lacks its pickup and the other its dropoff time."""
+    pickup, dropoff = GOOD.split(",")[1:3]
+    no_pickup, no_dropoff = GOOD.replace(f"{pickup},{dropoff}", f",{pickup}"), GOOD.replace(dropoff, "")
+    empty = "," * GOOD.count(",")
+    lines = lines_df(spark, [no_pickup, no_pickup, empty, empty]).union(
+        lines_df(spark, [no_pickup, no_dropoff, empty, GOOD, ""], "yellow_tripdata_2020-02_000.csv"))
+    target = scratch(spark, "odd_trips")
+    first = LD.backfill(spark, lines, target, "yellow", None, None)
+    assert [(f.data_lines, f.quarantined, f.already_loaded, f.inserted) for f in first.files] == [(4, 0, 0, 4), (5, 1, 3, 1)]
+    again = LD.backfill(spark, lines, target, "yellow", None, None)
+    assert [(f.already_loaded, f.inserted, f.target_rows) for f in again.files] == [(4, 0, 5), (4, 0, 5)]
