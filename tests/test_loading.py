@@ -252,3 +252,20 @@ def test_loads_of_trips_without_times_vendor_or_zones(spark):
     assert [(f.data_lines, f.quarantined, f.already_loaded, f.inserted) for f in first.files] == [(4, 0, 0, 4), (5, 1, 3, 1)]
     again = LD.backfill(spark, lines, target, "yellow", None, None)
     assert [(f.already_loaded, f.inserted, f.target_rows) for f in again.files] == [(4, 0, 5), (4, 0, 5)]
+
+
+def test_landed_lines_of_other_services_and_months_are_not_read(spark, tmp_path):
+    names = ["yellow_tripdata_2019-12_000.csv", "yellow_tripdata_2020-01_000.csv", "yellow_tripdata_2020-02_zone~1.csv",
+             "yellow_tripdata_2020-03_000.csv", "yellow_tripdata_2020-02.csv", "green_tripdata_2020-01_000.csv", "", None]
+    spark.createDataFrame([(name, 2, GOOD) for name in names], "file_name string, line_number bigint, line string").write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    found = L.select_files(lines, "yellow", "2020-01", "2020-02")
+    assert sorted(r.file_name for r in found.collect()) == names[1:3]
+    assert sorted(r.file_name for r in L.select_files(lines, "yellow").collect()) == sorted(names[:4])
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = L.select_files(lines, "yellow", "2020-01", "2020-02")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for check in ("StringStartsWith(file_name,yellow_tripdata_)", "GreaterThanOrEqual(file_name,", "LessThan(file_name,"):
+        assert check in plan.split("PushedFilters:")[1]
