@@ -269,3 +269,22 @@ def test_landed_lines_of_other_services_and_months_are_not_read(spark, tmp_path)
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     for check in ("StringStartsWith(file_name,yellow_tripdata_)", "GreaterThanOrEqual(file_name,", "LessThan(file_name,"):
         assert check in plan.split("PushedFilters:")[1]
+
+
+def test_few_trips_of_several_months_are_found_without_shuffling_all(spark, monkeypatch):
+    plans, append_rows = [], LD.append_rows
+
+    def spy(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append_rows(rows, *args)
+
+    monkeypatch.setattr(LD, "append_rows", spy)
+    trips = [GOOD.replace(",9.5,", f",{i},") for i in range(3000)]
+    lines = lines_df(spark, trips[:2000] + trips[:1]).union(lines_df(spark, trips[1999:], "yellow_tripdata_2020-02_000.csv"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        report = LD.backfill(spark, lines, scratch(spark, "several_months"), "yellow", None, None)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(f.already_loaded, f.inserted) for f in report.files] == [(0, 2001), (1, 1000)]
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
